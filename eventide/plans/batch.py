@@ -7,15 +7,40 @@ returns the result as a lazy DataFrame; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.operators import market
-from eventide.sources.feeds import read_table, valid_ticks
+from eventide.operators import correlate, health, market, rules, sensors, users
+from eventide.sources.feeds import (
+    distinct_records,
+    finite_sensor_readings,
+    read_table,
+    valid_ticks,
+    with_event_time,
+)
+
+
+def _feeds(spark: SparkSession, tables_dir: str, names=health.FEEDS) -> dict[str, DataFrame]:
+    return {n: read_table(spark, tables_dir, n) for n in names}
 
 
 def _valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_ticks(read_table(spark, tables_dir, "stock_ticks"))
 
 
+def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_event_time(distinct_records(read_table(spark, tables_dir, "user_events")))
+
+
+def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_event_time(distinct_records(read_table(spark, tables_dir, "sensor_readings")))
+
+
+def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return with_event_time(distinct_records(read_table(spark, tables_dir, "weather_readings")))
+
+
+# Market -------------------------------------------------------------------
+
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute market summary over valid ticks."""
     return market.overview(_valid_ticks(spark, tables_dir))
@@ -49,3 +74,199 @@ def volatility_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute top gainers, losers and trend by return."""
     return market.movers(_valid_ticks(spark, tables_dir))
+
+
+# Consumer rules -------------------------------------------------------------
+
+def validate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks rejected for a missing, non-finite or non-positive price, with the reason."""
+    return rules.rejected_ticks(read_table(spark, tables_dir, "stock_ticks"))
+
+
+def high_volume_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.high_volume_trades(_valid_ticks(spark, tables_dir))
+
+
+def wide_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.wide_spreads(_valid_ticks(spark, tables_dir))
+
+
+def extreme_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.extreme_weather(read_table(spark, tables_dir, "weather_readings"))
+
+
+def high_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.high_wind(read_table(spark, tables_dir, "weather_readings"))
+
+
+def sensor_temperature_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.sensor_temperature_alerts(read_table(spark, tables_dir, "sensor_readings"))
+
+
+def low_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.low_battery(read_table(spark, tables_dir, "sensor_readings"))
+
+
+def purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.purchase_events(read_table(spark, tables_dir, "user_events"))
+
+
+def login_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.login_events(read_table(spark, tables_dir, "user_events"))
+
+
+def conversion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.conversion_events(read_table(spark, tables_dir, "user_events"))
+
+
+def lag_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.lag_alerts(_feeds(spark, tables_dir, list(rules.LAG_LIMITS_MS)))
+
+
+def consumer_rule_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rules.consumer_rule_checks(_feeds(spark, tables_dir))
+
+
+# Users ------------------------------------------------------------------------
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.sessions(_events(spark, tables_dir))
+
+
+def user_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.journeys(users.sessions(_events(spark, tables_dir)))
+
+
+def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.segments(_events(spark, tables_dir))
+
+
+def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.funnels(_events(spark, tables_dir)).drop("purchase_time")
+
+
+def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return users.active_users(_events(spark, tables_dir))
+
+
+# Sensors ------------------------------------------------------------------------
+
+def sensor_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.statistics(finite_sensor_readings(read_table(spark, tables_dir, "sensor_readings")))
+
+
+def sensor_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.anomalies(finite_sensor_readings(read_table(spark, tables_dir, "sensor_readings")))
+
+
+def sensor_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.maintenance(_readings(spark, tables_dir))
+
+
+def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.health_report(_readings(spark, tables_dir))
+
+
+def silent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sensors.silences(_readings(spark, tables_dir), "sensor_id").unionByName(
+        sensors.silences(_weather(spark, tables_dir), "station_id"))
+
+
+# Correlation --------------------------------------------------------------------
+
+def search_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correlate.tagged_searches(_events(spark, tables_dir)).select(
+        "topic_partition", "record_offset", "user_id", "event_time", "page", "symbol")
+
+
+def _stock_interest(spark: SparkSession, tables_dir: str):
+    ticks = _valid_ticks(spark, tables_dir)
+    searches = correlate.tagged_searches(_events(spark, tables_dir))
+    return ticks, searches, correlate.stock_interest(ticks, searches)
+
+
+def stock_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _stock_interest(spark, tables_dir)[2]
+
+
+def symbol_interest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ticks, searches, pairs = _stock_interest(spark, tables_dir)
+    return correlate.symbol_interest_summary(ticks, searches, pairs)
+
+
+def _sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return correlate.sensor_weather(_readings(spark, tables_dir), _weather(spark, tables_dir),
+                                    read_table(spark, tables_dir, "site_stations"))
+
+
+def sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sensor_weather(spark, tables_dir)
+
+
+# Feed health --------------------------------------------------------------------
+
+def message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.message_counts(_feeds(spark, tables_dir))
+
+
+def lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.lag_summary(_feeds(spark, tables_dir))
+
+
+def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.lag_quantiles(_feeds(spark, tables_dir))
+
+
+def message_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.message_rates(_feeds(spark, tables_dir))
+
+
+def producer_send_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.producer_send_counts(read_table(spark, tables_dir, "send_attempts"))
+
+
+def producer_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.producer_rates(read_table(spark, tables_dir, "send_attempts"))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.late_arrivals(_feeds(spark, tables_dir))
+
+
+def redelivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.redelivery_duplicates(_feeds(spark, tables_dir))
+
+
+def feed_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.feed_health_report(_feeds(spark, tables_dir))
+
+
+def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return health.delivery_reconciliation(read_table(spark, tables_dir, "send_attempts"),
+                                          _feeds(spark, tables_dir))
+
+
+def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly alert counts across every alert the analytics raise."""
+    ticks = _valid_ticks(spark, tables_dir)
+    finite = finite_sensor_readings(read_table(spark, tables_dir, "sensor_readings"))
+    anomalies = sensors.anomalies(finite)
+    return health.alert_digest([
+        ("MOVING_AVERAGE_CHANGE", market.moving_average_alerts(ticks), "symbol", "event_time"),
+        ("VOLUME_SURGE", market.volume_surges(ticks), "symbol", "event_time"),
+        ("HIGH_VOLATILITY", market.volatility_alerts(ticks), "symbol", "event_time"),
+        ("SENSOR_ANOMALY", anomalies, "sensor_key", "event_time"),
+        ("SENSOR_MAINTENANCE", sensors.maintenance(_readings(spark, tables_dir)), "sensor_id",
+         "last_seen"),
+        ("WEATHER_SENSOR_CORRELATION", _sensor_weather(spark, tables_dir), "sensor_id", "event_time"),
+    ])
+
+
+def sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sustained producer failure, throughput and consumer error rates."""
+    from eventide.sources import codecs
+
+    raw = read_table(spark, tables_dir, "raw_records")
+    classified = codecs.classify_raw_records(raw).select(
+        "topic", "record_time", (F.col("status") == "quarantined").alias("is_error"))
+    return health.sustained_alerts(read_table(spark, tables_dir, "send_attempts"), classified)
