@@ -64,7 +64,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.12g}")
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -74,8 +74,26 @@ def _norm(v):
     return v
 
 
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.3g}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
 def normalized_rows(rows) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=lambda r: repr(_coarse(r)))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -87,5 +105,5 @@ def assert_same_rows(df, sql: str, tables_dir: str):
     expected = normalized_rows(con.execute(sql).fetchall())
     got = spark_rows(df)
     assert len(got) == len(expected), f"{len(got)} rows vs {len(expected)} expected"
-    mismatches = [(g, e) for g, e in zip(got, expected) if g != e]
+    mismatches = [(g, e) for g, e in zip(got, expected) if not _close(g, e)]
     assert not mismatches, f"{len(mismatches)} rows differ, first: {mismatches[:3]}"
