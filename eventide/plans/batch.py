@@ -23,19 +23,19 @@ def _feeds(spark: SparkSession, tables_dir: str, names=health.FEEDS) -> dict[str
     return {n: read_table(spark, tables_dir, n) for n in names}
 
 
-def _valid_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+def valid_tick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_ticks(read_table(spark, tables_dir, "stock_ticks"))
 
 
-def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_event_time(distinct_records(read_table(spark, tables_dir, "user_events")))
 
 
-def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_event_time(distinct_records(read_table(spark, tables_dir, "sensor_readings")))
 
 
-def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+def distinct_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_event_time(distinct_records(read_table(spark, tables_dir, "weather_readings")))
 
 
@@ -43,37 +43,37 @@ def _weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute market summary over valid ticks."""
-    return market.overview(_valid_ticks(spark, tables_dir))
+    return market.overview(valid_tick_rows(spark, tables_dir))
 
 
 def moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-minute moving average price per symbol, every minute."""
-    return market.moving_average(_valid_ticks(spark, tables_dir))
+    return market.moving_average(valid_tick_rows(spark, tables_dir))
 
 
 def volume_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute volume statistics per symbol."""
-    return market.volume_stats(_valid_ticks(spark, tables_dir))
+    return market.volume_stats(valid_tick_rows(spark, tables_dir))
 
 
 def moving_average_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks that move their window's running mean price by more than 5%."""
-    return market.moving_average_alerts(_valid_ticks(spark, tables_dir))
+    return market.moving_average_alerts(valid_tick_rows(spark, tables_dir))
 
 
 def volume_surges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks with more than three times their minute's running mean volume."""
-    return market.volume_surges(_valid_ticks(spark, tables_dir))
+    return market.volume_surges(valid_tick_rows(spark, tables_dir))
 
 
 def volatility_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ticks whose mean absolute return over the last 20 prices exceeds 2%."""
-    return market.volatility_alerts(_valid_ticks(spark, tables_dir))
+    return market.volatility_alerts(valid_tick_rows(spark, tables_dir))
 
 
 def market_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute top gainers, losers and trend by return."""
-    return market.movers(_valid_ticks(spark, tables_dir))
+    return market.movers(valid_tick_rows(spark, tables_dir))
 
 
 # Consumer rules -------------------------------------------------------------
@@ -84,11 +84,11 @@ def validate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_volume_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.high_volume_trades(_valid_ticks(spark, tables_dir))
+    return rules.high_volume_trades(valid_tick_rows(spark, tables_dir))
 
 
 def wide_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.wide_spreads(_valid_ticks(spark, tables_dir))
+    return rules.wide_spreads(valid_tick_rows(spark, tables_dir))
 
 
 def extreme_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,23 +130,23 @@ def consumer_rule_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Users ------------------------------------------------------------------------
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.sessions(_events(spark, tables_dir))
+    return users.sessions(distinct_events(spark, tables_dir))
 
 
 def user_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.journeys(users.sessions(_events(spark, tables_dir)))
+    return users.journeys(users.sessions(distinct_events(spark, tables_dir)))
 
 
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.segments(_events(spark, tables_dir))
+    return users.segments(distinct_events(spark, tables_dir))
 
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.funnels(_events(spark, tables_dir)).drop("purchase_time")
+    return users.funnels(distinct_events(spark, tables_dir)).drop("purchase_time")
 
 
 def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return users.active_users(_events(spark, tables_dir))
+    return users.active_users(distinct_events(spark, tables_dir))
 
 
 # Sensors ------------------------------------------------------------------------
@@ -160,28 +160,28 @@ def sensor_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sensors.maintenance(_readings(spark, tables_dir))
+    return sensors.maintenance(distinct_readings(spark, tables_dir))
 
 
 def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sensors.health_report(_readings(spark, tables_dir))
+    return sensors.health_report(distinct_readings(spark, tables_dir))
 
 
 def silent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sensors.silences(_readings(spark, tables_dir), "sensor_id").unionByName(
-        sensors.silences(_weather(spark, tables_dir), "station_id"))
+    return sensors.silences(distinct_readings(spark, tables_dir), "sensor_id").unionByName(
+        sensors.silences(distinct_weather(spark, tables_dir), "station_id"))
 
 
 # Correlation --------------------------------------------------------------------
 
 def search_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return correlate.tagged_searches(_events(spark, tables_dir)).select(
+    return correlate.tagged_searches(distinct_events(spark, tables_dir)).select(
         "topic_partition", "record_offset", "user_id", "event_time", "page", "symbol")
 
 
 def _stock_interest(spark: SparkSession, tables_dir: str):
-    ticks = _valid_ticks(spark, tables_dir)
-    searches = correlate.tagged_searches(_events(spark, tables_dir))
+    ticks = valid_tick_rows(spark, tables_dir)
+    searches = correlate.tagged_searches(distinct_events(spark, tables_dir))
     return ticks, searches, correlate.stock_interest(ticks, searches)
 
 
@@ -195,7 +195,7 @@ def symbol_interest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return correlate.sensor_weather(_readings(spark, tables_dir), _weather(spark, tables_dir),
+    return correlate.sensor_weather(distinct_readings(spark, tables_dir), distinct_weather(spark, tables_dir),
                                     read_table(spark, tables_dir, "site_stations"))
 
 
@@ -248,7 +248,7 @@ def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly alert counts across every alert the analytics raise."""
-    ticks = _valid_ticks(spark, tables_dir)
+    ticks = valid_tick_rows(spark, tables_dir)
     finite = finite_sensor_readings(read_table(spark, tables_dir, "sensor_readings"))
     anomalies = sensors.anomalies(finite)
     return health.alert_digest([
@@ -256,7 +256,7 @@ def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("VOLUME_SURGE", market.volume_surges(ticks), "symbol", "event_time"),
         ("HIGH_VOLATILITY", market.volatility_alerts(ticks), "symbol", "event_time"),
         ("SENSOR_ANOMALY", anomalies, "sensor_key", "event_time"),
-        ("SENSOR_MAINTENANCE", sensors.maintenance(_readings(spark, tables_dir)), "sensor_id",
+        ("SENSOR_MAINTENANCE", sensors.maintenance(distinct_readings(spark, tables_dir)), "sensor_id",
          "last_seen"),
         ("WEATHER_SENSOR_CORRELATION", _sensor_weather(spark, tables_dir), "sensor_id", "event_time"),
     ])

@@ -26,17 +26,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
-def read_table_stream(spark: SparkSession, source_dir: str, name: str,
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of a table as a stream, with its declared schema.
+    """Read a table as a stream of files, with its declared schema.
 
-    Files are taken in modification order; ``max_files_per_trigger`` bounds the
-    size of each micro-batch.
+    ``<dir>/<name>.parquet`` may be a folder that files keep arriving in, or a
+    single file among other tables' files (then the folder is watched for that
+    file name only). Files are taken in arrival order; ``max_files_per_trigger``
+    bounds the size of each micro-batch.
     """
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(source_dir)
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
