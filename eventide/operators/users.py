@@ -7,11 +7,11 @@ their own and never as a purchase.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import EVENT_ORDER, HOUR_MS, MINUTE_MS, order_key
-from eventide.functions.sequence import previous_row, running_max_through, with_chunk
+from eventide.functions.sequence import with_chunk
 from eventide.operators.rules import CONVERSION_TYPES
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -26,33 +26,54 @@ def _ordered_types(type_col: str = "event_type") -> Column:
 def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = HOUR_MS) -> DataFrame:
     """Sessions per session id: a new one starts after a gap longer than ``gap_ms``.
 
-    Runs without putting a session id in one task: the previous event and the
-    current session start are carried across time chunks (``functions.sequence``).
+    Two levels, so a session id holding a large share of the events never sits
+    in one task:
+
+    1. events are cut into segments per (session id, time chunk) with one
+       sorted pass; a segment ends where the gap to the next event is too long;
+    2. the segments (bounded by chunks and sessions, not by events) are
+       stitched in order: a segment continues the previous one unless the gap
+       between them is too long, and the segments of a session are merged.
+
     A late event that fills a gap simply becomes part of the order, so it joins
     the runs on both sides.
     """
     rows = with_chunk(events.select("session_id", "user_id", "event_type", *EVENT_ORDER),
                       "timestamp", chunk_ms)
-    rows = previous_row(rows, ["session_id"], EVENT_ORDER, ["timestamp"], out="previous")
-    gap = F.col("timestamp") - F.col("previous.timestamp")
-    rows = rows.withColumn("starts", F.col("previous").isNull() | (gap > gap_ms))
-    rows = rows.withColumn("start_ms", F.when(F.col("starts"), F.col("timestamp")))
-    rows = running_max_through(rows, ["session_id"], EVENT_ORDER, "start_ms", out="session_ms")
-    return rows.groupBy("session_id", "session_ms").agg(
+    in_chunk = Window.partitionBy("session_id", "chunk").orderBy(*[F.col(c) for c in EVENT_ORDER])
+    breaks = F.coalesce(F.col("timestamp") - F.lag("timestamp").over(in_chunk) > gap_ms, F.lit(False))
+    rows = rows.withColumn("breaks", breaks.cast("int")).withColumn(
+        "segment", F.sum("breaks").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)))
+    segments = rows.groupBy("session_id", "chunk", "segment").agg(
+        F.min("timestamp").alias("first_ms"),
         F.max("timestamp").alias("last_ms"),
+        F.min(order_key()).alias("first_order"),
         F.min_by("user_id", order_key()).alias("user_id"),
-        F.count("*").alias("total_events"),
-        _ordered_types().alias("event_types"),
-        F.bool_or(F.col("event_type") == "PURCHASE").alias("is_converted"),
-    ).select(
+        F.count("*").alias("events"),
+        _ordered_types().alias("types"),
+        F.bool_or(F.col("event_type") == "PURCHASE").alias("purchased"),
+    )
+    along = Window.partitionBy("session_id").orderBy("chunk", "segment")
+    starts = F.coalesce(F.col("first_ms") - F.lag("last_ms").over(along) <= gap_ms, F.lit(False))
+    segments = segments.withColumn("starts", (~starts).cast("int")).withColumn(
+        "session_no", F.sum("starts").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = segments.groupBy("session_id", "session_no").agg(
+        F.min("first_ms").alias("session_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.min_by("user_id", "first_order").alias("user_id"),
+        F.sum("events").alias("total_events"),
+        F.sort_array(F.collect_list(F.struct("first_order", "types"))).alias("parts"),
+        F.bool_or("purchased").alias("is_converted"),
+    )
+    return merged.select(
         "session_id",
         F.timestamp_millis("session_ms").alias("session_start"),
         F.timestamp_millis("last_ms").alias("session_end"),
         "user_id",
-        "total_events",
+        F.col("total_events").cast("bigint").alias("total_events"),
         F.floor((F.col("last_ms") - F.col("session_ms")) / MINUTE_MS).cast("bigint")
         .alias("duration_minutes"),
-        "event_types",
+        F.flatten(F.transform("parts", lambda p: p["types"])).alias("event_types"),
         "is_converted",
     )
 

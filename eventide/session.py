@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Scratch roots made for local-mode sessions that name no checkpoint folder, by application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
 # Settings every job expects; a cluster's own values are kept where set.
 JOB_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,15 +35,21 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Stream checkpoints, staged inputs and lineage cuts go below it, never to a
-    machine-local folder. Raises when it is unset: callers outside a cluster
-    (tests, local runs) set it first.
+    machine-local folder. On a cluster it must be set; a local-mode session
+    (one machine, so nothing to share) that names none gets a scratch folder
+    of its own.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    if root:
+        return root
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set")
-    return root
+    if sc.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="eventide-")
+    return _LOCAL_ROOTS[sc.applicationId]
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
