@@ -9,8 +9,9 @@ in (timestamp, partition, offset) order. Event-time timeouts wake a key when
 the watermark passes its oldest waiting row or a window end, and state of
 closed windows is dropped.
 
-Running windows are grouped by (key, window-start bucket), so one state holds
-a handful of windows (fewer Python calls) while a busy key still spreads over
+Running windows are grouped by (key, window-start bucket): one state holds
+the windows starting in an hour (few Python calls), a row is sent only to the
+one or two buckets its windows start in, and a busy key still spreads over
 many buckets. Volatility keeps each symbol's last prices with no time bound.
 """
 
@@ -27,11 +28,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.columns import EVENT_ORDER
 
-ROW_FIELDS = ["window_ms", "timestamp", "topic_partition", "record_offset", "value"]
+ROW_FIELDS = ["timestamp", "topic_partition", "record_offset", "value"]
 
 RUNNING_STATE = T.StructType([
     # Waiting rows, as parallel arrays.
-    T.StructField("wait_window", T.ArrayType(T.LongType())),
     T.StructField("wait_ts", T.ArrayType(T.LongType())),
     T.StructField("wait_part", T.ArrayType(T.IntegerType())),
     T.StructField("wait_off", T.ArrayType(T.LongType())),
@@ -56,6 +56,8 @@ RUNNING_OUTPUT = T.StructType([
     T.StructField("deviation", T.DoubleType()),
 ])
 
+OUTPUT_NAMES = [f.name for f in RUNNING_OUTPUT.fields]
+
 
 def _watermark(state: GroupState) -> int:
     try:
@@ -64,92 +66,95 @@ def _watermark(state: GroupState) -> int:
         return 0
 
 
-def _running_processor(size_ms: int, keep_rows):
-    """A processor that folds waiting rows into per-window running statistics and
-    emits the rows ``keep_rows`` selects (a vectorised filter over the output)."""
+def _running_processor(size_ms: int, step_ms: int, bucket_ms: int, keep):
+    """A processor for one (key, bucket): the windows of the key whose start lies in
+    the bucket. It folds waiting rows into each window's running statistics in
+    event order and emits (row, window) pairs for which ``keep(value,
+    previous_mean, mean, deviation)`` holds."""
+    per_row = size_ms // step_ms
 
     def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        name, bucket = key[0], int(key[1])
+        low, high = bucket * bucket_ms, (bucket + 1) * bucket_ms
         if state.exists:
-            (w_win, w_ts, w_part, w_off, w_val, s_start, s_count, s_sum, s_mean, s_m2) = state.get
-            waiting = pd.DataFrame({"window_ms": list(w_win), "timestamp": list(w_ts),
-                                    "topic_partition": list(w_part), "record_offset": list(w_off),
-                                    "value": list(w_val)})
-            stats = {int(s): [int(c), float(t), float(m), float(q)]
-                     for s, c, t, m, q in zip(s_start, s_count, s_sum, s_mean, s_m2)}
+            w_ts, w_part, w_off, w_val, s_start, s_count, s_sum, s_mean, s_m2 = state.get
+            waiting = list(zip(w_ts, w_part, w_off, w_val))
+            stats = {s: [c, t, m, q] for s, c, t, m, q in zip(s_start, s_count, s_sum, s_mean, s_m2)}
         else:
-            waiting = pd.DataFrame({c: [] for c in ROW_FIELDS})
-            stats = {}
+            waiting, stats = [], {}
         if not state.hasTimedOut:
-            new = [p[ROW_FIELDS] for p in pdfs]
-            if new:
-                waiting = pd.concat([waiting] + new, ignore_index=True)
+            for pdf in pdfs:
+                waiting.extend(zip(pdf["timestamp"].tolist(), pdf["topic_partition"].tolist(),
+                                   pdf["record_offset"].tolist(), pdf["value"].tolist()))
         wm = _watermark(state)
-        ready_mask = waiting["timestamp"].astype("int64") < wm
-        ready = waiting[ready_mask].sort_values(["window_ms", "timestamp", "topic_partition",
-                                                 "record_offset"])
-        waiting = waiting[~ready_mask]
-        out = {f.name: [] for f in RUNNING_OUTPUT.fields}
-        for w, ts, part, off, x in ready[ROW_FIELDS].itertuples(index=False):
-            w = int(w)
-            n, total, mean, m2 = stats.get(w, [0, 0.0, 0.0, 0.0])
-            previous = total / n if n else None
-            n += 1
-            total += x
-            delta = x - mean
-            delta_n = delta / n
-            mean += delta_n
-            m2 += delta * (delta - delta_n)
-            stats[w] = [n, total, mean, m2]
-            out["key"].append(key[0])
-            out["window_ms"].append(w)
-            out["topic_partition"].append(int(part))
-            out["record_offset"].append(int(off))
-            out["timestamp"].append(int(ts))
-            out["value"].append(float(x))
-            out["previous_mean"].append(previous)
-            out["mean"].append(total / n)
-            out["deviation"].append(math.sqrt(m2 / (n - 1)) if n > 1 else 0.0)
+        waiting.sort()
+        split = 0
+        while split < len(waiting) and waiting[split][0] < wm:
+            split += 1
+        ready, waiting = waiting[:split], waiting[split:]
+        out = {n: [] for n in OUTPUT_NAMES}
+        for ts, part, off, x in ready:
+            last = ts - ts % step_ms
+            for k in range(per_row):
+                w = last - k * step_ms
+                if w < low or w >= high:
+                    continue
+                n, total, mean, m2 = stats.get(w, (0, 0.0, 0.0, 0.0))
+                previous = total / n if n else None
+                n += 1
+                total += x
+                delta = x - mean
+                delta_n = delta / n
+                mean += delta_n
+                m2 += delta * (delta - delta_n)
+                stats[w] = (n, total, mean, m2)
+                current = total / n
+                deviation = math.sqrt(m2 / (n - 1)) if n > 1 else 0.0
+                if keep(x, previous, current, deviation):
+                    out["key"].append(name)
+                    out["window_ms"].append(w)
+                    out["topic_partition"].append(part)
+                    out["record_offset"].append(off)
+                    out["timestamp"].append(ts)
+                    out["value"].append(x)
+                    out["previous_mean"].append(previous)
+                    out["mean"].append(current)
+                    out["deviation"].append(deviation)
         # Windows the watermark has passed are complete: drop their state.
-        stats = {w: s for w, s in stats.items() if w + size_ms > wm}
-        if len(waiting) == 0 and not stats:
+        stats = {w: v for w, v in stats.items() if w + size_ms > wm}
+        if not waiting and not stats:
             state.remove()
         else:
-            state.update((
-                waiting["window_ms"].astype("int64").tolist(), waiting["timestamp"].astype("int64").tolist(),
-                waiting["topic_partition"].astype("int64").tolist(),
-                waiting["record_offset"].astype("int64").tolist(),
-                waiting["value"].astype("float64").tolist(),
-                list(stats), [s[0] for s in stats.values()], [s[1] for s in stats.values()],
-                [s[2] for s in stats.values()], [s[3] for s in stats.values()]))
-            wake = [int(waiting["timestamp"].min())] if len(waiting) else []
+            cols = list(zip(*waiting)) if waiting else [(), (), (), ()]
+            state.update((list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]),
+                          list(stats), [v[0] for v in stats.values()], [v[1] for v in stats.values()],
+                          [v[2] for v in stats.values()], [v[3] for v in stats.values()]))
+            wake = [waiting[0][0]] if waiting else []
             wake += [w + size_ms for w in stats]
             state.setTimeoutTimestamp(max(min(wake), wm, 1))
-        result = pd.DataFrame(out, columns=[f.name for f in RUNNING_OUTPUT.fields])
-        if len(result):
-            result = result[keep_rows(result)]
-        yield result
+        yield pd.DataFrame(out, columns=OUTPUT_NAMES)
 
     return process
 
 
-def running_window_rows(rows: DataFrame, key: str, value: str, size: str, slide: str | None,
-                        size_ms: int, bucket_ms: int, keep_rows) -> DataFrame:
+def running_window_rows(rows: DataFrame, key: str, value: str, size_ms: int, step_ms: int,
+                        bucket_ms: int, keep) -> DataFrame:
     """Evaluate each row against the running statistics of its windows, on a stream.
 
-    ``rows`` is watermarked on ``event_time``. Returns ``RUNNING_OUTPUT`` rows
-    (plus window bounds) for the rows ``keep_rows`` keeps.
+    Windows are ``size_ms`` long and start every ``step_ms`` (epoch-aligned).
+    State is grouped by (key, bucket of window start); a row goes to the one
+    or two buckets its windows start in, so rows are not copied per window.
+    ``rows`` is watermarked on ``event_time``.
     """
-    win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    exploded = rows.select(
-        F.col(key).alias("key"), "event_time", *EVENT_ORDER, F.col(value).cast("double").alias("value"),
-        win.alias("window"))
-    exploded = exploded.select(
-        "key", "event_time", *EVENT_ORDER, "value",
-        F.unix_millis(F.col("window.start")).alias("window_ms"),
-    ).withColumn("bucket", F.floor(F.col("window_ms") / F.lit(bucket_ms)).cast("bigint"))
-    out = exploded.groupBy("key", "bucket").applyInPandasWithState(
-        _running_processor(size_ms, keep_rows), RUNNING_OUTPUT, RUNNING_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    first = (F.col("timestamp") - F.col("timestamp") % step_ms) - F.lit(size_ms - step_ms)
+    buckets = F.sequence(F.floor(first / F.lit(bucket_ms)).cast("bigint"),
+                         F.floor(F.col("timestamp") / F.lit(bucket_ms)).cast("bigint"))
+    spread = rows.select(
+        F.col(key).alias("key"), "event_time", "timestamp", "topic_partition", "record_offset",
+        F.col(value).cast("double").alias("value"), F.explode(buckets).alias("bucket"))
+    out = spread.groupBy("key", "bucket").applyInPandasWithState(
+        _running_processor(size_ms, step_ms, bucket_ms, keep), RUNNING_OUTPUT, RUNNING_STATE,
+        "append", GroupStateTimeout.EventTimeTimeout)
     return out.withColumns({
         "window_start": F.timestamp_millis("window_ms"),
         "window_end": F.timestamp_millis(F.col("window_ms") + F.lit(size_ms)),
@@ -158,29 +163,28 @@ def running_window_rows(rows: DataFrame, key: str, value: str, size: str, slide:
 
 
 def _moving_average_filter(threshold: float):
-    def keep(df: pd.DataFrame):
-        prev = df["previous_mean"].astype("float64")
-        return ((df["mean"] - prev).abs() / prev > threshold).fillna(False)
+    def keep(value, previous, mean, deviation):
+        return previous is not None and abs(mean - previous) / previous > threshold
     return keep
 
 
 def _surge_filter(multiplier: float):
-    def keep(df: pd.DataFrame):
-        return df["value"] > multiplier * df["mean"]
+    def keep(value, previous, mean, deviation):
+        return value > multiplier * mean
     return keep
 
 
 def _anomaly_filter(threshold: float):
-    def keep(df: pd.DataFrame):
-        dev = df["deviation"]
-        z = ((df["value"] - df["mean"]) / dev.where(dev != 0)).fillna(0.0)
-        return z.abs() > threshold
+    def keep(value, previous, mean, deviation):
+        z = (value - mean) / deviation if deviation != 0 else 0.0
+        return abs(z) > threshold
     return keep
 
 
-def moving_average_alerts(ticks: DataFrame, threshold: float = 0.05, bucket_ms: int = 600_000) -> DataFrame:
+def moving_average_alerts(ticks: DataFrame, threshold: float = 0.05,
+                          bucket_ms: int = 21_600_000) -> DataFrame:
     """Streaming form of ``operators.market.moving_average_alerts``."""
-    rows = running_window_rows(ticks, "symbol", "price", "5 minutes", "1 minute", 300_000, bucket_ms,
+    rows = running_window_rows(ticks, "symbol", "price", 300_000, 60_000, bucket_ms,
                                _moving_average_filter(threshold))
     change = F.col("mean") - F.col("previous_mean")
     return rows.select(
@@ -191,9 +195,9 @@ def moving_average_alerts(ticks: DataFrame, threshold: float = 0.05, bucket_ms:
         F.lit("MOVING_AVERAGE_CHANGE").alias("alert_type"))
 
 
-def volume_surges(ticks: DataFrame, multiplier: float = 3.0, bucket_ms: int = 600_000) -> DataFrame:
+def volume_surges(ticks: DataFrame, multiplier: float = 3.0, bucket_ms: int = 21_600_000) -> DataFrame:
     """Streaming form of ``operators.market.volume_surges``."""
-    rows = running_window_rows(ticks, "symbol", "volume", "1 minute", None, 60_000, bucket_ms,
+    rows = running_window_rows(ticks, "symbol", "volume", 60_000, 60_000, bucket_ms,
                                _surge_filter(multiplier))
     return rows.select(
         F.col("key").alias("symbol"), "window_start", "window_end", "topic_partition",
@@ -203,10 +207,11 @@ def volume_surges(ticks: DataFrame, multiplier: float = 3.0, bucket_ms: int = 60
         F.lit("VOLUME_SURGE").alias("alert_type"))
 
 
-def sensor_anomalies(readings: DataFrame, threshold: float = 2.5, bucket_ms: int = 600_000) -> DataFrame:
+def sensor_anomalies(readings: DataFrame, threshold: float = 2.5,
+                     bucket_ms: int = 21_600_000) -> DataFrame:
     """Streaming form of ``operators.sensors.anomalies``; ``readings`` carry ``sensor_key``."""
-    rows = running_window_rows(readings, "sensor_key", "value", "10 minutes", "1 minute", 600_000,
-                               bucket_ms, _anomaly_filter(threshold))
+    rows = running_window_rows(readings, "sensor_key", "value", 600_000, 60_000, bucket_ms,
+                               _anomaly_filter(threshold))
     z = F.coalesce(F.try_divide(F.col("value") - F.col("mean"), F.col("deviation")), F.lit(0.0))
     return rows.select(
         F.col("key").alias("sensor_key"), "window_start", "window_end", "topic_partition",
