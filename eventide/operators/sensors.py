@@ -87,9 +87,9 @@ def health_report(readings: DataFrame, low_battery: int = LOW_BATTERY_MAINTENANC
         F.min("battery_level").alias("min_battery_level"),
         F.count_if(~is_finite("value")).alias("unusable_readings"),
     )
-    # One row: the table's latest event time, broadcast to every sensor.
-    as_of = readings.agg(F.max("timestamp").alias("as_of_ms"))
-    return per_sensor.crossJoin(F.broadcast(as_of)).select(
+    # The table's latest event time, a scalar subquery evaluated once.
+    as_of = readings.agg(F.max("timestamp")).scalar()
+    return per_sensor.withColumn("as_of_ms", as_of).select(
         "sensor_id", "readings",
         F.timestamp_millis("first_ms").alias("first_seen"),
         F.timestamp_millis("last_ms").alias("last_seen"),
