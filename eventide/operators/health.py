@@ -287,19 +287,18 @@ def sustained_alerts(attempts: DataFrame, consumed: DataFrame, step_s: int = 30,
                              ceil_to_step(F.col("last_us") + F.lit(window_us)),
                              F.lit(step_us).cast("bigint"))).alias("t_us"),
         ceil_to_step(F.col("last_us") + F.lit(window_us)).alias("final_us"))
-    # Each row counts at the instants t with x <= t < x + window.
-    n_steps = window_s // step_s
-    contrib = events.select(
-        "kind", "series", "failed", "sent", "errors",
-        F.explode(F.sequence(F.lit(0), F.lit(n_steps - 1))).alias("k"),
-        ceil_to_step(F.col("t_us")).alias("t0")).select(
-        "kind", "series", "failed", "sent", "errors",
-        (F.col("t0") + F.col("k") * F.lit(step_us)).alias("t_us"))
-    counts = contrib.groupBy("kind", "series", "t_us").agg(
+    # A row at x counts at the instants t with x <= t < x + window: the first of
+    # them is its slot, ceil(x / step) * step. Count rows per slot (map-side
+    # combined), then sum the last window / step slots at every instant.
+    counts = events.groupBy("kind", "series", ceil_to_step(F.col("t_us")).alias("t_us")).agg(
         F.count_if("failed").alias("failed"), F.count_if("sent").alias("sent"),
         F.count_if("errors").alias("errors"))
-    rates = grid.join(counts, ["kind", "series", "t_us"], "left").na.fill(
+    slots = grid.join(counts, ["kind", "series", "t_us"], "left").na.fill(
         0, ["failed", "sent", "errors"])
+    recent = (Window.partitionBy("kind", "series").orderBy("t_us")
+              .rowsBetween(-(window_s // step_s - 1), Window.currentRow))
+    rates = slots.select("kind", "series", "t_us", "final_us",
+                         *[F.sum(c).over(recent).alias(c) for c in ["failed", "sent", "errors"]])
 
     runs = []
     for rule, kind, what, op, limit, duration_s in SUSTAINED_RULES:
