@@ -110,14 +110,14 @@ def _ensure_table(spark: SparkSession, df: DataFrame, path: str) -> None:
         spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
 
 
-def land_feed(spark: SparkSession, tables_dir: str, feed: str, target_dir: str | None = None,
-              checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
-              ) -> tuple[str, str]:
-    """Land a feed from its table folder as a checkpointed stream; returns the
-    paths of the landed and quarantine tables.
-
-    Runs until the available files are consumed (``availableNow``); started
-    again with the same checkpoint, it resumes where it stopped.
+def start_landing(spark: SparkSession, tables_dir: str, feed: str, target_dir: str | None = None,
+                  checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
+                  available_now: bool = True, processing_time: str | None = None):
+    """Start landing a feed from its table folder as a checkpointed stream.
+
+    Returns (query, landed path, quarantine path). With ``available_now`` it
+    stops once the files present are consumed; started again with the same
+    checkpoint, it resumes where it stopped.
     """
     root = target_dir or job_folder(spark, f"land_{feed}")
     landed_path = os.path.join(root, "landed")
@@ -134,8 +134,20 @@ def land_feed(spark: SparkSession, tables_dir: str, feed: str, target_dir: str |
         merge_new_records(rows.filter(F.col("reason").isNull()).drop("reason"), landed_path)
         merge_new_records(rows.filter(F.col("reason").isNotNull()), quarantine_path)
 
-    query = (prepared.writeStream.foreachBatch(merge)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+    writer = prepared.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start(), landed_path, quarantine_path
+
+
+def land_feed(spark: SparkSession, tables_dir: str, feed: str, target_dir: str | None = None,
+              checkpoint_dir: str | None = None, max_files_per_trigger: int | None = None,
+              ) -> tuple[str, str]:
+    """Land the files of a feed present now, then stop; returns the paths of the
+    landed and quarantine tables."""
+    query, landed_path, quarantine_path = start_landing(
+        spark, tables_dir, feed, target_dir, checkpoint_dir, max_files_per_trigger)
     query.awaitTermination()
     return landed_path, quarantine_path

@@ -1,8 +1,10 @@
 """Streaming forms of the analytics, and how they are run.
 
-Each ``*_stream`` function turns streaming feed DataFrames into the streaming
-result of one analytic; ``run`` starts it against a sink with its own
-checkpoint. Append-mode results go to the file sink (exactly once with the
+Inputs are prepared first: ``valid_ticks``, ``distinct_feed`` (raw feeds,
+de-duplicated in the stream) or ``landed_feed`` (feeds already landed once,
+one row per record). Each ``*_stream`` function turns prepared streams into
+the streaming result of one analytic; ``run`` starts it against a sink with
+its own checkpoint. Append-mode results go to the file sink (exactly once with the
 checkpoint); update-mode results are written per micro-batch into
 ``batch_id=N`` folders, overwritten if the batch is replayed, and
 ``latest_by_key`` reads the current row of every key from them.
@@ -29,71 +31,81 @@ DEFAULT_DELAY_MS = 600_000
 
 
 def watermarked(feed: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """A feed stream with ``event_time`` and a watermark ``delay_ms`` behind it."""
+    """A raw feed stream with ``event_time`` and a watermark ``delay_ms`` behind it."""
     return with_event_time(feed).withWatermark("event_time", f"{delay_ms} milliseconds")
 
 
+# Preparing inputs: raw feeds are de-duplicated here; landed feeds already are.
+
 def valid_ticks(ticks: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+    """Distinct ticks with a valid price, from a raw tick stream."""
     return distinct_records(watermarked(ticks, delay_ms).filter(valid_price()))
 
 
 def distinct_feed(feed: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+    """Distinct records of a raw feed stream."""
     return distinct_records(watermarked(feed, delay_ms))
 
 
-# Results ---------------------------------------------------------------------------
+def finite_readings(readings: DataFrame) -> DataFrame:
+    """Readings with a finite value, from a prepared sensor stream."""
+    return readings.filter(is_finite("value"))
 
-def market_overview_stream(ticks: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Per-minute overview, each minute emitted once it closes (append)."""
-    return market.overview(valid_ticks(ticks, delay_ms))
 
+def landed_feed(landed: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+    """A landed feed stream (one row per record, ``event_time`` set) watermarked and
+    given back its epoch-millisecond ``timestamp``."""
+    return (landed.withColumn("timestamp", F.unix_millis("event_time"))
+            .withWatermark("event_time", f"{delay_ms} milliseconds"))
 
-def moving_average_stream(ticks: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    """Five-minute moving averages, changed windows emitted each batch (update)."""
-    return market.moving_average(valid_ticks(ticks, delay_ms))
 
+# Results, from prepared inputs ------------------------------------------------------
 
-def moving_average_alerts_stream(ticks: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    return stateful.moving_average_alerts(valid_ticks(ticks, delay_ms))
+def market_overview_stream(ticks: DataFrame) -> DataFrame:
+    """Per-minute overview, each minute emitted once it closes (append)."""
+    return market.overview(ticks)
+
+
+def moving_average_stream(ticks: DataFrame) -> DataFrame:
+    """Five-minute moving averages, changed windows emitted each batch (update)."""
+    return market.moving_average(ticks)
 
 
-def volume_surges_stream(ticks: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    return stateful.volume_surges(valid_ticks(ticks, delay_ms))
+def moving_average_alerts_stream(ticks: DataFrame) -> DataFrame:
+    return stateful.moving_average_alerts(ticks)
 
 
-def volatility_alerts_stream(ticks: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    return stateful.volatility_alerts(valid_ticks(ticks, delay_ms))
+def volume_surges_stream(ticks: DataFrame) -> DataFrame:
+    return stateful.volume_surges(ticks)
 
 
-def finite_readings(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    return distinct_records(watermarked(readings, delay_ms).filter(is_finite("value")))
+def volatility_alerts_stream(ticks: DataFrame) -> DataFrame:
+    return stateful.volatility_alerts(ticks)
 
 
-def sensor_anomalies_stream(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
-    return stateful.sensor_anomalies(sensors.with_sensor_key(finite_readings(readings, delay_ms)))
+def sensor_anomalies_stream(readings: DataFrame) -> DataFrame:
+    return stateful.sensor_anomalies(sensors.with_sensor_key(finite_readings(readings)))
 
 
-def sensor_statistics_stream(readings: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def sensor_statistics_stream(readings: DataFrame) -> DataFrame:
     """Ten-minute sensor statistics, changed windows emitted each batch (update)."""
-    return sensors.statistics(finite_readings(readings, delay_ms))
+    return sensors.statistics(finite_readings(readings))
 
 
-def user_segments_stream(events: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def user_segments_stream(events: DataFrame) -> DataFrame:
     """Hourly user segments, changed hours emitted each batch (update)."""
-    return users.segments(distinct_feed(events, delay_ms))
+    return users.segments(events)
 
 
-def conversion_funnel_stream(events: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
+def conversion_funnel_stream(events: DataFrame) -> DataFrame:
     """Daily funnels with a purchase, changed days emitted each batch (update)."""
-    return users.funnels(distinct_feed(events, delay_ms)).drop("purchase_time")
+    return users.funnels(events).drop("purchase_time")
 
 
-def user_sessions_stream(events: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
-                         gap: str = "30 minutes") -> DataFrame:
+def user_sessions_stream(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
     """Sessions per session id, each emitted once the watermark passes its last event
     plus the gap (append). A late event that bridges two sessions merges them, as
     Spark's session windows merge overlapping sessions in state."""
-    events = distinct_feed(events, delay_ms)
     order = F.struct(*EVENT_ORDER)
     agg = events.groupBy("session_id", F.session_window("event_time", gap).alias("session")).agg(
         F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"),
@@ -117,16 +129,15 @@ def _range_join(left: DataFrame, right: DataFrame, keys: list[tuple[str, str]],
     return left.join(right, cond, "inner")
 
 
-def stock_interest_stream(ticks: DataFrame, events: DataFrame, delay_ms: int = DEFAULT_DELAY_MS,
+def stock_interest_stream(ticks: DataFrame, events: DataFrame,
                           width_ms: int = correlate.JOIN_WINDOW_MS) -> DataFrame:
     """Every valid tick paired once with every tagged search of its symbol within
     ``width_ms``. Buffered rows leave state once the watermark is ``width_ms`` past them."""
-    t = valid_ticks(ticks, delay_ms).select(
+    t = ticks.select(
         "symbol", F.col("topic_partition").alias("tick_partition"),
         F.col("record_offset").alias("tick_offset"), F.col("event_time").alias("tick_time"),
         F.col("timestamp").alias("tick_ms"), F.col("price").alias("stock_price"))
-    s = correlate.tagged_searches(distinct_feed(events, delay_ms)).filter(
-        F.col("symbol").isNotNull()).select(
+    s = correlate.tagged_searches(events).filter(F.col("symbol").isNotNull()).select(
         F.col("symbol").alias("search_symbol"), F.col("topic_partition").alias("search_partition"),
         F.col("record_offset").alias("search_offset"), F.col("event_time").alias("search_time"),
         F.col("timestamp").alias("search_ms"), "user_id")
@@ -139,18 +150,17 @@ def stock_interest_stream(ticks: DataFrame, events: DataFrame, delay_ms: int = D
 
 
 def sensor_weather_stream(readings: DataFrame, weather: DataFrame, sites: DataFrame,
-                          delay_ms: int = DEFAULT_DELAY_MS, min_deviation: float = 10.0,
+                          min_deviation: float = 10.0,
                           width_ms: int = correlate.JOIN_WINDOW_MS) -> DataFrame:
     """Temperature readings joined through the static site lookup to their station's
     weather readings within ``width_ms``, large deviations emitted once."""
-    r = distinct_feed(readings, delay_ms).filter(
-        (F.col("sensor_type") == "temperature") & is_finite("value")).join(
+    r = readings.filter((F.col("sensor_type") == "temperature") & is_finite("value")).join(
         sites.select("location", F.col("station_id").alias("site_station")), "location").select(
         F.col("topic_partition").alias("sensor_partition"),
         F.col("record_offset").alias("sensor_offset"), "sensor_id", "site_station",
         F.col("event_time").alias("sensor_time"), F.col("timestamp").alias("sensor_ms"),
         F.col("value").alias("sensor_temperature"))
-    w = distinct_feed(weather, delay_ms).filter(is_finite("temperature")).select(
+    w = weather.filter(is_finite("temperature")).select(
         F.col("topic_partition").alias("weather_partition"),
         F.col("record_offset").alias("weather_offset"), "station_id",
         F.col("event_time").alias("weather_time"), F.col("timestamp").alias("weather_ms"),
