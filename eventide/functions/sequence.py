@@ -56,19 +56,3 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[str], value:
     return (rows.join(carried, [*keys, chunk], "left")
             .withColumn(out, F.greatest(F.col(out), F.col("_carried")))
             .drop("_carried"))
-
-
-def running_max_through(df: DataFrame, keys: list[str], order: list[str], value: str,
-                        chunk: str = "chunk", out: str = "max_through") -> DataFrame:
-    """Add ``out``: the largest non-null ``value`` among rows up to and including each row."""
-    order_cols = [F.col(c) for c in order]
-    in_chunk = (Window.partitionBy(*keys, chunk).orderBy(*order_cols)
-                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = df.withColumn(out, F.max(value).over(in_chunk))
-    per_chunk = df.groupBy(*keys, chunk).agg(F.max(value).alias("_chunk_max"))
-    earlier = (Window.partitionBy(*keys).orderBy(chunk)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carried = per_chunk.select(*keys, chunk, F.max("_chunk_max").over(earlier).alias("_carried"))
-    return (rows.join(carried, [*keys, chunk], "left")
-            .withColumn(out, F.greatest(F.col(out), F.col("_carried")))
-            .drop("_carried"))

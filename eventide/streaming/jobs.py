@@ -226,19 +226,17 @@ def latest_by_key(spark: SparkSession, output: str, keys: list[str]) -> DataFram
 
 
 def drop_counts(job: str, query: StreamingQuery) -> list[dict]:
-    """Rows dropped behind the watermark, per micro-batch and stateful operator."""
+    """Rows dropped behind the watermark, per micro-batch and stateful operator, from
+    the query's recent progress reports."""
     out = []
     for progress in query.recentProgress:
-        for i, op in enumerate(progress.get("stateOperators", []) if isinstance(progress, dict)
-                               else progress.stateOperators):
-            op = op if isinstance(op, dict) else op.jsonValue
+        for i, op in enumerate(progress.stateOperators):
             out.append({
                 "job": job,
-                "batch_id": int(progress["batchId"] if isinstance(progress, dict) else progress.batchId),
+                "batch_id": int(progress.batchId),
                 "operator": i,
-                "operator_name": op.get("operatorName"),
-                "input_rows": int(progress["numInputRows"] if isinstance(progress, dict)
-                                  else progress.numInputRows),
-                "dropped_by_watermark": int(op.get("numRowsDroppedByWatermark", 0)),
+                "operator_name": op.operatorName,
+                "input_rows": int(progress.numInputRows),
+                "dropped_by_watermark": int(op.numRowsDroppedByWatermark),
             })
     return out
