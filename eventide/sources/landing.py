@@ -102,7 +102,7 @@ def merge_new_records(batch: DataFrame, target: str) -> None:
     batch.join(seen, RECORD_NAME, "left_anti").write.mode("append").parquet(target)
 
 
-def _ensure_table(spark: SparkSession, df: DataFrame, path: str) -> None:
+def ensure_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Create an empty Parquet table with ``df``'s schema unless one exists."""
     try:
         spark.read.parquet(path).schema
@@ -126,8 +126,8 @@ def start_landing(spark: SparkSession, tables_dir: str, feed: str, target_dir: s
     source = read_table_stream(spark, tables_dir, feed, max_files_per_trigger)
     prepared = _prepared(source, feed)
     out_cols = LANDED_COLUMNS[feed] + ["reason"]
-    _ensure_table(spark, prepared.select(*LANDED_COLUMNS[feed]), landed_path)
-    _ensure_table(spark, prepared.select(*out_cols), quarantine_path)
+    ensure_table(spark, prepared.select(*LANDED_COLUMNS[feed]), landed_path)
+    ensure_table(spark, prepared.select(*out_cols), quarantine_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rows = batch.select(*out_cols)
