@@ -159,7 +159,7 @@ def _fired(rules: dict[str, Column]) -> Column:
 
 
 def consumer_rule_checks(feeds: dict[str, DataFrame]) -> DataFrame:
-    """One row per record and rule that fires, over all four feeds.
+    """One row per record and rule that fires, over the feeds given (all four by default).
 
     Each feed is read and de-duplicated once; all its rules are evaluated in one
     projection and exploded, instead of one scan per rule.
@@ -188,6 +188,8 @@ def consumer_rule_checks(feeds: dict[str, DataFrame]) -> DataFrame:
     }
     parts = []
     for name, (pre, rules) in per_feed.items():
+        if name not in feeds:
+            continue
         df = feeds[name]
         if pre is not None:
             df = pre(df)
