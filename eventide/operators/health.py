@@ -278,36 +278,36 @@ def sustained_alerts(attempts: DataFrame, consumed: DataFrame, step_s: int = 30,
     def ceil_to_step(c: Column) -> Column:
         return (F.ceil(c / F.lit(step_us)) * F.lit(step_us)).cast("bigint")
 
-    # Evaluation instants of each series (bounded by its time span, not its rows).
-    spans = events.groupBy("kind", "series").agg(F.min("t_us").alias("first_us"),
-                                                 F.max("t_us").alias("last_us"))
-    grid = spans.select(
-        "kind", "series",
-        F.explode(F.sequence(ceil_to_step(F.col("first_us")),
-                             ceil_to_step(F.col("last_us") + F.lit(window_us)),
-                             F.lit(step_us).cast("bigint"))).alias("t_us"),
-        ceil_to_step(F.col("last_us") + F.lit(window_us)).alias("final_us"))
     # A row at x counts at the instants t with x <= t < x + window: the first of
     # them is its slot, ceil(x / step) * step. Count rows per slot (map-side
-    # combined), then sum the last window / step slots at every instant.
+    # combined); the rows themselves are read once.
     counts = events.groupBy("kind", "series", ceil_to_step(F.col("t_us")).alias("t_us")).agg(
         F.count_if("failed").alias("failed"), F.count_if("sent").alias("sent"),
         F.count_if("errors").alias("errors"))
+    # Evaluation instants of each series, from its first slot to its last slot plus
+    # the window (bounded by its time span, not its rows).
+    spans = counts.groupBy("kind", "series").agg(F.min("t_us").alias("first_us"),
+                                                 F.max("t_us").alias("last_slot_us"))
+    grid = spans.select(
+        "kind", "series",
+        F.explode(F.sequence(F.col("first_us"), F.col("last_slot_us") + F.lit(window_us),
+                             F.lit(step_us).cast("bigint"))).alias("t_us"),
+        (F.col("last_slot_us") + F.lit(window_us)).alias("final_us"))
     slots = grid.join(counts, ["kind", "series", "t_us"], "left").na.fill(
         0, ["failed", "sent", "errors"])
+    # The rate at t sums the last window / step slots.
     recent = (Window.partitionBy("kind", "series").orderBy("t_us")
               .rowsBetween(-(window_s // step_s - 1), Window.currentRow))
     rates = slots.select("kind", "series", "t_us", "final_us",
                          *[F.sum(c).over(recent).alias(c) for c in ["failed", "sent", "errors"]])
-
-    runs = []
-    for rule, kind, what, op, limit, duration_s in SUSTAINED_RULES:
+    # Every rule of the series' kind, evaluated in one pass.
+    checks = []
+    for rule, kind, what, op, limit, _ in SUSTAINED_RULES:
         rate = F.col(what) / F.lit(float(window_s))
         holds = rate > limit if op == ">" else rate < limit
-        r = rates.filter((F.col("kind") == kind) & holds).select(
-            F.lit(rule).alias("rule"), "series", "t_us", "final_us")
-        runs.append(r)
-    held = _union(runs)
+        checks.append(F.when((F.col("kind") == kind) & holds, F.lit(rule)))
+    held = rates.select("series", "t_us", "final_us",
+                        F.explode(F.filter(F.array(*checks), lambda r: r.isNotNull())).alias("rule"))
     order = Window.partitionBy("rule", "series").orderBy("t_us")
     island = F.col("t_us") / F.lit(step_us) - F.row_number().over(order)
     held = held.withColumn("island", island.cast("bigint"))
