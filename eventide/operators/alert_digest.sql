@@ -1,4 +1,4 @@
--- Reference statement for alert digest: the six alert statements, counted per hour and type.
+-- What alert digest returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH a AS (
   SELECT 'MOVING_AVERAGE_CHANGE' AS alert_type, symbol AS subject, event_time AS t FROM (
     WITH t AS (

@@ -1,4 +1,4 @@
--- Reference statement for consumer rule checks.
+-- What consumer rule checks returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH s AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM stock_ticks),
 u AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM user_events),
 r AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM sensor_readings),

@@ -1,4 +1,4 @@
--- Reference statement for conversion funnel.
+-- What conversion funnel returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH e AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM user_events),
 c AS (SELECT *, (timestamp // 86400000) * 86400000 AS dstart FROM e
       WHERE event_type IN ('PURCHASE', 'SIGNUP', 'SUBSCRIPTION', 'ADD_TO_CART'))

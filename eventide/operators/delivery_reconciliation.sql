@@ -1,4 +1,4 @@
--- Reference statement for delivery reconciliation.
+-- What delivery reconciliation returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH d AS (
   SELECT DISTINCT ON (topic, topic_partition, record_offset) topic, topic_partition, record_offset, record_key, timestamp, ingest_time FROM stock_ticks
   UNION ALL

@@ -1,4 +1,4 @@
--- Reference statement for extreme weather.
+-- What extreme weather returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH d AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM weather_readings)
 SELECT topic_partition, record_offset, station_id, make_timestamp(timestamp * 1000) AS event_time, temperature
 FROM d WHERE NOT isnan(temperature) AND (temperature > 50 OR temperature < -20)

@@ -1,4 +1,4 @@
--- Reference statement for feed health report.
+-- What feed health report returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH a AS (
   SELECT topic, topic_partition, record_offset, record_key, timestamp, ingest_time, NULL AS limit_ms FROM stock_ticks
   UNION ALL

@@ -1,4 +1,4 @@
--- Reference statement for high volume trades.
+-- What high volume trades returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH t AS (
   SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM stock_ticks
 ), v AS (

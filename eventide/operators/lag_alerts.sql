@@ -1,4 +1,4 @@
--- Reference statement for lag alerts.
+-- What lag alerts returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH u AS (
   SELECT DISTINCT ON (topic, topic_partition, record_offset) topic, topic_partition, record_offset, record_key,
          epoch_us(ingest_time) // 1000 - timestamp AS lag_ms, 500 AS limit_ms FROM user_events

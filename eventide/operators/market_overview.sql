@@ -1,4 +1,4 @@
--- Per-minute market summary over distinct, validly priced ticks.
+-- What market overview returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH t AS (
   SELECT DISTINCT ON (topic, topic_partition, record_offset) *
   FROM stock_ticks

@@ -1,4 +1,4 @@
--- Reference statement for message counts.
+-- What message counts returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH c AS (
   SELECT topic, (SELECT count(*) FROM stock_ticks x WHERE x.topic = d.topic) AS received, count(*) AS distinct_records,
          count(*) FILTER (WHERE NOT (price IS NOT NULL AND isfinite(price) AND price > 0)) AS failed

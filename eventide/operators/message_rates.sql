@@ -1,4 +1,4 @@
--- Reference statement for message rates.
+-- What message rates returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH a AS (
   SELECT topic, ingest_time FROM stock_ticks
   UNION ALL

@@ -1,4 +1,4 @@
--- Reference statement for producer rates.
+-- What producer rates returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH w AS (
   SELECT producer_instance, outcome, (epoch_us(attempted_at) // 30000000) * 30000000 - k * 30000000 AS ws
   FROM send_attempts, range(0, 10) r(k)

@@ -1,4 +1,4 @@
--- Reference statement for producer send counts.
+-- What producer send counts returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH k AS (
   SELECT producer_instance, topic, message_format, outcome, 'ALL' AS error_class FROM send_attempts
   UNION ALL

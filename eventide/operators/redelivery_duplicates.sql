@@ -1,4 +1,4 @@
--- Reference statement for redelivery duplicates.
+-- What redelivery duplicates returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH c AS (
   SELECT 'stock_ticks' AS t, (SELECT count(*) FROM stock_ticks) AS rows,
          (SELECT count(*) FROM (SELECT DISTINCT topic_partition, record_offset FROM stock_ticks)) AS distinct_records,

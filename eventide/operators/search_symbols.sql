@@ -1,4 +1,4 @@
--- Reference statement for search symbols.
+-- What search symbols returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH d AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM user_events)
 SELECT topic_partition, record_offset, user_id, make_timestamp(timestamp * 1000) AS event_time, page,
        CASE WHEN contains(upper(page), 'AAPL') THEN 'AAPL' WHEN contains(upper(page), 'GOOGL') THEN 'GOOGL'

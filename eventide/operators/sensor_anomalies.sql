@@ -1,4 +1,4 @@
--- Reference statement for sensor anomalies.
+-- What sensor anomalies returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH d AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM sensor_readings),
 f AS (SELECT *, sensor_id || '_' || sensor_type AS sensor_key FROM d WHERE value IS NOT NULL AND isfinite(value)),
 w AS (SELECT f.*, (timestamp // 60000) * 60000 - k * 60000 AS ws FROM f, range(0, 10) r(k))

@@ -1,4 +1,4 @@
--- Reference statement for sensor health report.
+-- What sensor health report returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH d AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM sensor_readings)
 , m AS (SELECT max(timestamp) AS as_of FROM d)
 SELECT sensor_id, count(*) AS readings, make_timestamp(min(timestamp) * 1000) AS first_seen,

@@ -1,4 +1,4 @@
--- Reference statement for sensor weather.
+-- What sensor weather returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH r AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM sensor_readings),
 w AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM weather_readings)
 SELECT r.topic_partition AS sensor_partition, r.record_offset AS sensor_offset, w.topic_partition AS weather_partition,

@@ -1,4 +1,4 @@
--- Reference statement for silent sources.
+-- What silent sources returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH s AS (
   SELECT DISTINCT ON (topic, topic_partition, record_offset) topic, sensor_id AS source_id, timestamp, topic_partition, record_offset FROM sensor_readings
   UNION ALL

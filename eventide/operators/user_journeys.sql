@@ -1,4 +1,4 @@
--- Reference statement for user journeys.
+-- What user journeys returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH e AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM user_events),
 g AS (
   SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL OR timestamp - lag(timestamp) OVER w > 1800000

@@ -1,4 +1,4 @@
--- Reference statement for user segments.
+-- What user segments returns, stated in DuckDB SQL over the feed tables; the tests compare the Spark query with it.
 WITH e AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) * FROM user_events),
 a AS (
   SELECT user_id, (timestamp // 3600000) * 3600000 AS h, count(*) AS n, count(DISTINCT event_type) AS d,

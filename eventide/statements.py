@@ -1,7 +1,7 @@
-"""DuckDB statements that state what some queries return, used as their tests.
+"""DuckDB statements of what some queries return, used to test them.
 
-Each lives in a ``.sql`` file beside the operator module that computes it and
-reads the feed tables as views named after them.
+Each lives in a ``<query>.sql`` file beside the operator module that computes
+the query, and reads the feed tables as views named after them.
 """
 
 from __future__ import annotations

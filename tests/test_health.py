@@ -1,4 +1,4 @@
-"""Feed-health queries without a reference statement, against brute-force versions."""
+"""Feed-health queries without a DuckDB statement, against brute-force versions."""
 
 import math
 from datetime import datetime, timezone
