@@ -19,7 +19,7 @@ from eventide.sources.feeds import (
 )
 
 
-def _feeds(spark: SparkSession, tables_dir: str, names=health.FEEDS) -> dict[str, DataFrame]:
+def feed_tables(spark: SparkSession, tables_dir: str, names=health.FEEDS) -> dict[str, DataFrame]:
     return {n: read_table(spark, tables_dir, n) for n in names}
 
 
@@ -120,11 +120,11 @@ def conversion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lag_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.lag_alerts(_feeds(spark, tables_dir, list(rules.LAG_LIMITS_MS)))
+    return rules.lag_alerts(feed_tables(spark, tables_dir, list(rules.LAG_LIMITS_MS)))
 
 
 def consumer_rule_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rules.consumer_rule_checks(_feeds(spark, tables_dir))
+    return rules.consumer_rule_checks(feed_tables(spark, tables_dir))
 
 
 # Users ------------------------------------------------------------------------
@@ -206,19 +206,19 @@ def sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Feed health --------------------------------------------------------------------
 
 def message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.message_counts(_feeds(spark, tables_dir))
+    return health.message_counts(feed_tables(spark, tables_dir))
 
 
 def lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.lag_summary(_feeds(spark, tables_dir))
+    return health.lag_summary(feed_tables(spark, tables_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.lag_quantiles(_feeds(spark, tables_dir))
+    return health.lag_quantiles(feed_tables(spark, tables_dir))
 
 
 def message_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.message_rates(_feeds(spark, tables_dir))
+    return health.message_rates(feed_tables(spark, tables_dir))
 
 
 def producer_send_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,20 +230,20 @@ def producer_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.late_arrivals(_feeds(spark, tables_dir))
+    return health.late_arrivals(feed_tables(spark, tables_dir))
 
 
 def redelivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.redelivery_duplicates(_feeds(spark, tables_dir))
+    return health.redelivery_duplicates(feed_tables(spark, tables_dir))
 
 
 def feed_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return health.feed_health_report(_feeds(spark, tables_dir))
+    return health.feed_health_report(feed_tables(spark, tables_dir))
 
 
 def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return health.delivery_reconciliation(read_table(spark, tables_dir, "send_attempts"),
-                                          _feeds(spark, tables_dir))
+                                          feed_tables(spark, tables_dir))
 
 
 def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ def test_consumer_matches_batch_and_resumes(spark, tables_small, tmp_path):
     folder = str(tmp_path / "consumer")
     consumer.consume_available(spark, tables_small, folder)
     cols = ["topic", "topic_partition", "record_offset", "record_key", "rule", "lag_ms"]
-    want = _rows(rules.consumer_rule_checks(batch._feeds(spark, tables_small)).select(*cols))
+    want = _rows(rules.consumer_rule_checks(batch.feed_tables(spark, tables_small)).select(*cols))
     assert _rows(consumer.rule_rows(spark, folder).select(*cols)) == want
     counts = {r.topic: (r.accepted, r.failed) for r in consumer.counts(spark, folder).collect()}
     expected = {r.topic: (r.accepted, r.failed)
-                for r in health.message_counts(batch._feeds(spark, tables_small)).collect()}
+                for r in health.message_counts(batch.feed_tables(spark, tables_small)).collect()}
     assert counts == expected
     consumer.consume_available(spark, tables_small, folder)
     assert _rows(consumer.rule_rows(spark, folder).select(*cols)) == want

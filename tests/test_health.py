@@ -74,7 +74,7 @@ def test_lag_quantiles_within_rank_bound(spark, tables_odd):
     from eventide.plans import batch
 
     got = {r.topic: r for r in batch.approx_lag_quantiles(spark, tables_odd).collect()}
-    lags = (batch._feeds(spark, tables_odd))
+    lags = (batch.feed_tables(spark, tables_odd))
     for name, df in lags.items():
         values = sorted(r[0] for r in df.dropDuplicates(["topic", "topic_partition", "record_offset"])
                         .select((F.unix_millis("ingest_time") - F.col("timestamp")).alias("l")).collect())

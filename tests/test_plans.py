@@ -9,7 +9,7 @@ import pytest
 from eventide.plans import batch
 
 BATCH = [n for n in dir(batch) if not n.startswith("_") and callable(getattr(batch, n))
-         and n not in {"read_table", "valid_ticks", "with_event_time", "distinct_records",
+         and n not in {"read_table", "valid_ticks", "with_event_time", "distinct_records", "feed_tables",
                        "finite_sensor_readings", "valid_tick_rows", "distinct_events",
                        "distinct_readings", "distinct_weather", "sustained_alerts"}
          and getattr(getattr(batch, n), "__module__", "") == batch.__name__]
