@@ -141,7 +141,7 @@ def producer_rates(attempts: DataFrame) -> DataFrame:
         (F.col("failed") / RATE_WINDOW_SECONDS).alias("failed_per_second"))
 
 
-def mark_late(records: DataFrame, delay_ms: int = LATE_DELAY_MS, chunk_ms: int = 3_600_000) -> DataFrame:
+def mark_late(records: DataFrame, delay_ms: int = LATE_DELAY_MS, chunk_ms: int = 60_000) -> DataFrame:
     """Add ``watermark_ms`` and ``is_late`` to distinct records of one or more feeds.
 
     The watermark of a record is the greatest event time among records of the

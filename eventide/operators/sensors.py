@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EVENT_ORDER, HOUR_MS, MINUTE_MS, guarded_ratio, is_finite, order_key
+from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, guarded_ratio, is_finite, order_key
 from eventide.functions.sequence import previous_row, with_chunk
 from eventide.operators.rules import lag_ms
 
@@ -101,7 +101,7 @@ def health_report(readings: DataFrame, low_battery: int = LOW_BATTERY_MAINTENANC
 
 
 def silences(records: DataFrame, source_col: str, limit_ms: int = MINUTE_MS,
-             chunk_ms: int = HOUR_MS) -> DataFrame:
+             chunk_ms: int = MINUTE_MS) -> DataFrame:
     """Periods longer than ``limit_ms`` in which a source sent nothing, per topic.
 
     Gaps between consecutive event times, plus a still-open silence when the

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EVENT_ORDER, HOUR_MS, MINUTE_MS, order_key
+from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, order_key
 from eventide.functions.sequence import with_chunk
 from eventide.operators.rules import CONVERSION_TYPES
 
@@ -23,7 +23,7 @@ def _ordered_types(type_col: str = "event_type") -> Column:
     return F.transform(steps, lambda s: s["t"])
 
 
-def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = HOUR_MS) -> DataFrame:
+def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = MINUTE_MS) -> DataFrame:
     """Sessions per session id: a new one starts after a gap longer than ``gap_ms``.
 
     Two levels, so a session id holding a large share of the events never sits
