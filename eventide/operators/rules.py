@@ -34,9 +34,14 @@ def _num(c: str) -> Column:
     return F.nanvl(F.col(c), F.lit(None).cast("double"))
 
 
-def lag_ms() -> Column:
-    """End-to-end lag: ingest time (ms, truncated) minus the payload's event time."""
-    return epoch_ms("ingest_time") - F.col("timestamp")
+def lag_ms(now: Column | None = None) -> Column:
+    """End-to-end lag: "now" (ms, truncated) minus the payload's event time.
+
+    "Now" is the record's ingest time unless a column is given, such as
+    ``F.current_timestamp()`` for the wall clock; ingest time keeps re-runs
+    reproducible.
+    """
+    return epoch_ms(F.col("ingest_time") if now is None else now) - F.col("timestamp")
 
 
 def rejected_ticks(ticks: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, guarded_ratio, is_finite, order_key
@@ -60,12 +60,13 @@ def anomalies(readings: DataFrame, threshold: float = 2.5, size: str = "10 minut
 
 
 def maintenance(readings: DataFrame, low_battery: int = LOW_BATTERY_MAINTENANCE,
-                offline_after_ms: int = OFFLINE_AFTER_MS) -> DataFrame:
+                offline_after_ms: int = OFFLINE_AFTER_MS, now: Column | None = None) -> DataFrame:
     """Readings that call for maintenance: low battery, else stale on arrival.
 
-    Ingest time stands for "now", so a re-run gives the same rows.
+    Ingest time stands for "now" unless ``now`` is given (``F.current_timestamp()``
+    for the wall clock); with ingest time a re-run gives the same rows.
     """
-    rows = readings.withColumn("age_ms", lag_ms()).withColumn(
+    rows = readings.withColumn("age_ms", lag_ms(now)).withColumn(
         "maintenance_type",
         F.when(F.col("battery_level") < low_battery, "LOW_BATTERY")
         .when(F.col("age_ms") > offline_after_ms, "OFFLINE"))

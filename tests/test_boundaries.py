@@ -166,3 +166,13 @@ def test_interval_join_bounds(spark):
                                         {"temperature": 35.0, "timestamp": BASE_MS}]))
     pairs = correlate.sensor_weather(r, w, sites(spark, [("site_a", "station_1")])).collect()
     assert [p.weather_offset for p in pairs] == [0]
+
+
+def test_maintenance_with_wall_clock(spark):
+    from pyspark.sql import functions as F
+
+    s = readings(spark, [{"battery_level": 80, "lag": 10}])
+    # A reading from 2024 is long stale against the wall clock, fresh against its ingest time.
+    assert sensors.maintenance(distinct_records(s)).count() == 0
+    row = sensors.maintenance(distinct_records(s), now=F.current_timestamp()).collect()[0]
+    assert row.maintenance_type == "OFFLINE"
