@@ -84,90 +84,111 @@ def validate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def high_volume_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ticks trading more than 100,000 shares."""
     return rules.high_volume_trades(valid_tick_rows(spark, tables_dir))
 
 
 def wide_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ticks whose bid-ask spread exceeds 1% of the price."""
     return rules.wide_spreads(valid_tick_rows(spark, tables_dir))
 
 
 def extreme_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather readings above 50 or below -20 degrees."""
     return rules.extreme_weather(read_table(spark, tables_dir, "weather_readings"))
 
 
 def high_wind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather readings with wind speed above 50."""
     return rules.high_wind(read_table(spark, tables_dir, "weather_readings"))
 
 
 def sensor_temperature_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature sensor readings above 50 or below -5."""
     return rules.sensor_temperature_alerts(read_table(spark, tables_dir, "sensor_readings"))
 
 
 def low_battery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensor readings with a battery level below 10."""
     return rules.low_battery(read_table(spark, tables_dir, "sensor_readings"))
 
 
 def purchase_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchase events with their user and session."""
     return rules.purchase_events(read_table(spark, tables_dir, "user_events"))
 
 
 def login_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login events with their user and page."""
     return rules.login_events(read_table(spark, tables_dir, "user_events"))
 
 
 def conversion_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that count as conversion steps (purchase, signup, subscription, add to cart)."""
     return rules.conversion_events(read_table(spark, tables_dir, "user_events"))
 
 
 def lag_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose end-to-end lag exceeds their feed's limit."""
     return rules.lag_alerts(feed_tables(spark, tables_dir, list(rules.LAG_LIMITS_MS)))
 
 
 def consumer_rule_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every consumer rule that fires, per record, over all four feeds."""
     return rules.consumer_rule_checks(feed_tables(spark, tables_dir))
 
 
 # Users ------------------------------------------------------------------------
 
 def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions per session id, split by gaps over 30 minutes."""
     return users.sessions(distinct_events(spark, tables_dir))
 
 
 def user_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions that converted or hold more than five events."""
     return users.journeys(users.sessions(distinct_events(spark, tables_dir)))
 
 
 def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly segment, activity score and engagement level per user."""
     return users.segments(distinct_events(spark, tables_dir))
 
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily conversion funnels of users who purchased."""
     return users.funnels(distinct_events(spark, tables_dir)).drop("purchase_time")
 
 
 def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and estimated distinct users per hour."""
     return users.active_users(distinct_events(spark, tables_dir))
 
 
 # Sensors ------------------------------------------------------------------------
 
 def sensor_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute statistics per sensor and type, every minute."""
     return sensors.statistics(finite_sensor_readings(read_table(spark, tables_dir, "sensor_readings")))
 
 
 def sensor_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose running z-score in their window exceeds 2.5."""
     return sensors.anomalies(finite_sensor_readings(read_table(spark, tables_dir, "sensor_readings")))
 
 
 def sensor_maintenance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings that call for maintenance: low battery, else stale on arrival."""
     return sensors.maintenance(distinct_readings(spark, tables_dir))
 
 
 def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One health line per sensor."""
     return sensors.health_report(distinct_readings(spark, tables_dir))
 
 
 def silent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which a sensor or weather station sent nothing for over a minute."""
     return sensors.silences(distinct_readings(spark, tables_dir), "sensor_id").unionByName(
         sensors.silences(distinct_weather(spark, tables_dir), "station_id"))
 
@@ -175,6 +196,7 @@ def silent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Correlation --------------------------------------------------------------------
 
 def search_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search events tagged with the first watched symbol their page mentions."""
     return correlate.tagged_searches(distinct_events(spark, tables_dir)).select(
         "topic_partition", "record_offset", "user_id", "event_time", "page", "symbol")
 
@@ -186,10 +208,12 @@ def _stock_interest(spark: SparkSession, tables_dir: str):
 
 
 def stock_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged searches paired with valid ticks of their symbol within two minutes."""
     return _stock_interest(spark, tables_dir)[2]
 
 
 def symbol_interest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watched symbol and hour: searches, searchers, ticks and pairs."""
     ticks, searches, pairs = _stock_interest(spark, tables_dir)
     return correlate.symbol_interest_summary(ticks, searches, pairs)
 
@@ -200,48 +224,59 @@ def _sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature readings and their site's station readings two minutes apart or less, differing by over ten degrees."""
     return _sensor_weather(spark, tables_dir)
 
 
 # Feed health --------------------------------------------------------------------
 
 def message_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received, distinct, accepted and failed records per feed topic."""
     return health.message_counts(feed_tables(spark, tables_dir))
 
 
 def lag_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, total, mean, minimum and maximum end-to-end lag per topic."""
     return health.lag_summary(feed_tables(spark, tables_dir))
 
 
 def approx_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 end-to-end lag per topic."""
     return health.lag_quantiles(feed_tables(spark, tables_dir))
 
 
 def message_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages per second per topic over five-minute windows every 30 seconds."""
     return health.message_rates(feed_tables(spark, tables_dir))
 
 
 def producer_send_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Send attempts, successes and failures per producer, topic and error class."""
     return health.producer_send_counts(read_table(spark, tables_dir, "send_attempts"))
 
 
 def producer_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sends and failures per second per producer over five-minute windows every 30 seconds."""
     return health.producer_rates(read_table(spark, tables_dir, "send_attempts"))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records arriving behind the ten-minute watermark a stream would hold."""
     return health.late_arrivals(feed_tables(spark, tables_dir))
 
 
 def redelivery_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered rows and retried payloads per topic."""
     return health.redelivery_duplicates(feed_tables(spark, tables_dir))
 
 
 def feed_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly deliveries, redeliveries, lag alerts, late records and worst lag per topic."""
     return health.feed_health_report(feed_tables(spark, tables_dir))
 
 
 def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sends reported against records landed, per topic and hour."""
     return health.delivery_reconciliation(read_table(spark, tables_dir, "send_attempts"),
                                           feed_tables(spark, tables_dir))
 
