@@ -166,7 +166,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     their own and repeated items give a match each. Other columns pass through.
 
     The benchmark is collected in blocks of about ``block_bytes`` of text. Between
-    blocks the documents are checkpointed, so that a worker holds one block.
+    blocks the documents are written out, so that a worker holds one block.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from eventide.session import checkpoint_root
+from eventide.session import job_folder
 
 
 def fresh(frame: DataFrame, stem: str) -> str:
@@ -16,8 +16,8 @@ def fresh(frame: DataFrame, stem: str) -> str:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """The frame's rows, written to the shared checkpoint folder and read from there after a loss."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(checkpoint_root(frame.sparkSession))
-    return frame.checkpoint()
+    """The frame's rows, written as a table below the shared checkpoint folder and read from there."""
+    spark = frame.sparkSession
+    path = job_folder(spark, "tables")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)

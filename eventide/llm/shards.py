@@ -8,7 +8,7 @@ the shards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.frames import cut_lineage
@@ -17,7 +17,7 @@ SHARDS = 24
 ROW_BYTES = 8
 
 
-def row_size(text: str) -> F.Column:
+def row_size(text: str) -> Column:
     """UTF-8 bytes of the text, none for null, and a fixed share for the rest of the row."""
     return F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long") + ROW_BYTES
 
