@@ -5,11 +5,27 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from eventide.llm import bpe, decontaminate
+from eventide.llm import bpe, decontaminate, lines, near_duplicates, quality
 from eventide.session import job_folder
 
 
+def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that fail the quality rules."""
+    return quality.keep_good(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop lines that an earlier line repeats up to one word; no document goes."""
+    return lines.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.keep_one_of_each(docs)
+
+
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
     return decontaminate.remove_contaminated(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
@@ -21,8 +37,11 @@ def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 STAGES = [
+    ("quality rules", good_quality),
+    ("line dedup", without_repeated_lines),
+    ("n-gram Jaccard join", without_near_duplicates),
     ("benchmark decontamination", without_benchmarks),
-    ("byte-level BPE", tokenized),
+    ("byte-level BPE encoding", tokenized),
 ]
 
 
