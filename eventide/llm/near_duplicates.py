@@ -29,7 +29,8 @@ from eventide.llm.frames import cut_lineage, fresh
 SHINGLE_WORDS = 5
 #: Two documents link when 100 * shared >= SIMILAR_PERCENT * all shingles of both.
 SIMILAR_PERCENT = 75
-BITMAP_BITS = 512
+#: A bitmap has at least this many bits, and as many as its set has shingles, rounded up to a power of two.
+LEAST_BITS = 512
 #: How many common shingles come last, and in how many of the documents read together they must be.
 COMMON_SHINGLES = 100_000
 COMMON_SHARE = 0.005
@@ -92,12 +93,13 @@ def _sketch(common: Broadcast) -> Callable[[Column], Column]:
     kind = pa.struct([("n", pa.int64()), ("set", pa.int64()), ("bits", pa.list_(pa.int64()))])
 
     def make(found: np.ndarray, sizes: np.ndarray) -> pa.Array:
-        bit = np.repeat(np.arange(len(sizes)), sizes) * BITMAP_BITS + (found % np.uint64(BITMAP_BITS)).astype(np.int64)
-        odd = np.bincount(bit, minlength=len(sizes) * BITMAP_BITS) % 2
+        width = 1 << np.ceil(np.log2(np.maximum(sizes, LEAST_BITS))).astype(np.int64)
+        bit = np.repeat(np.cumsum(width) - width, sizes) + (found & (np.repeat(width, sizes) - 1).astype(np.uint64)).astype(np.int64)
+        odd = np.bincount(bit, minlength=width.sum()) % 2
         bits = np.packbits(odd.astype(np.uint8)).view(np.uint64)
         return pa.StructArray.from_arrays([
             pa.array(sizes.astype(np.int64)), pa.array(_set_hashes(found, sizes).view(np.int64)),
-            _longs(bits, np.full(len(sizes), BITMAP_BITS // 64))], fields=list(kind))
+            _longs(bits, width // 64)], fields=list(kind))
 
     @F.arrow_udf(SKETCH)
     def sketch(texts: pa.Array) -> pa.Array:
@@ -140,11 +142,38 @@ def shared_values(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(np.bincount(pair[1:][same], minlength=len(left)), pa.int64())
 
 
-def _possible(left: Column, right: Column) -> Column:
-    """Whether sizes and bitmaps allow a similar pair: a bit can only differ where the sets do."""
-    apart = F.aggregate(F.zip_with(left.bits, right.bits, lambda a, b: F.bit_count(a.bitwiseXOR(b))),
-                        F.lit(0), lambda n, bits: n + bits)
-    return (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (left.n + right.n)
+class Bitmaps:
+    """Parities of hashed shingles. A bit can only differ where the sets do, so differing bits bound the overlap.
+
+    A larger bitmap is folded onto a smaller one's size, which gives the one it would have had.
+    """
+
+    def __init__(self, bits: pa.Array, n: np.ndarray) -> None:
+        self.words = bits.flatten().to_numpy().view(np.uint64)
+        self.widths = bits.value_lengths().to_numpy().astype(np.int64)
+        self.starts = np.cumsum(self.widths) - self.widths
+        self.n = n
+
+    def possible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of rows can be similar."""
+        differ = np.zeros(len(a), dtype=np.int64)
+        least = np.minimum(self.widths[a], self.widths[b])
+        for width in np.unique(least):
+            pairs = np.flatnonzero(least == width)
+            folded = np.zeros((len(pairs), width), dtype=np.uint64)
+            for side in (a[pairs], b[pairs]):
+                for part in range(self.widths[side].max() // width):
+                    rows = np.flatnonzero(self.widths[side] > part * width)
+                    folded[rows] ^= self.words[self.starts[side[rows], None] + part * width + np.arange(width)]
+            differ[pairs] = np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
+        return (100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * (self.n[a] + self.n[b])
+
+
+def possible_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Whether the sets of two sketches, structs of ``n`` and ``bits``, can be similar."""
+    sides = pa.concat_arrays([left, right])
+    bitmaps, rows = Bitmaps(sides.field("bits"), sides.field("n").to_numpy()), np.arange(len(left))
+    return pa.array(bitmaps.possible(rows, rows + len(left)))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, common: Broadcast) -> DataFrame:
@@ -183,7 +212,7 @@ def _compare_tiles(tiles: pa.Table) -> pa.Table:
     shingle, sets, group, n = (tiles[c].to_numpy() for c in ("shingle", "set", "group", "n"))
     order = np.lexsort((n, shingle))
     shingle, sets, group, n = shingle[order], sets[order], group[order], n[order]
-    bits = tiles["bits"].combine_chunks().flatten().to_numpy().reshape(len(n), -1).view(np.uint64)[order]
+    bitmaps = Bitmaps(tiles["bits"].combine_chunks().take(pa.array(order)), n)
     left, found, step = np.arange(len(n)), [np.empty((0, 2), np.int64)], 0
     while len(left):
         step += 1
@@ -192,11 +221,9 @@ def _compare_tiles(tiles: pa.Table) -> pa.Table:
         # Sorted by size: once a partner is too large, all later ones are.
         banded = (shingle[left] == shingle[right]) & (100 * n[left] >= SIMILAR_PERCENT * n[right])
         left, right = left[banded], right[banded]
-        apart = group[left] != group[right]
-        a, b = left[apart], right[apart]
-        differ = np.bitwise_count(bits[a] ^ bits[b]).sum(axis=1, dtype=np.int64)
-        possible = (100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * (n[a] + n[b])
-        found.append(np.stack([sets[a[possible]], sets[b[possible]]], axis=1))
+        apart = np.flatnonzero(group[left] != group[right])
+        apart = apart[bitmaps.possible(left[apart], right[apart])]
+        found.append(np.stack([sets[left[apart]], sets[right[apart]]], axis=1))
     pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -230,7 +257,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     stars = shared.where("set <> pivot").groupBy("set", "pivot").agg(F.count("*").alias("tiles")).join(
         sketches.select("set", sketch.alias("left")), "set").join(
         sketches.select(F.col("set").alias("pivot"), sketch.alias("right")), "pivot").where(
-        _possible(F.col("left"), F.col("right"))).groupBy(F.col("set").alias("a")).agg(
+        F.arrow_udf(possible_pairs, "boolean")(F.col("left"), F.col("right"))).groupBy(F.col("set").alias("a")).agg(
         F.max_by("pivot", F.struct("tiles", "pivot")).alias("b"))
     links = _similar(stars, texts, sketches, common)
 
