@@ -29,11 +29,6 @@ LAG_LIMITS_MS = {"user_events": 500, "sensor_readings": 2000, "weather_readings"
 CONVERSION_TYPES = ["PURCHASE", "SIGNUP", "SUBSCRIPTION", "ADD_TO_CART"]
 
 
-def _num(c: str) -> Column:
-    """A double column with NaN turned into null, so comparisons on it fail."""
-    return F.nanvl(F.col(c), F.lit(None).cast("double"))
-
-
 def lag_ms(now: Column | None = None) -> Column:
     """End-to-end lag: "now" (ms, truncated) minus the payload's event time.
 
@@ -44,11 +39,12 @@ def lag_ms(now: Column | None = None) -> Column:
     return epoch_ms(F.col("ingest_time") if now is None else now) - F.col("timestamp")
 
 
+# Copies of a record are identical, so each rule filters before the shuffle that drops them.
+
 def rejected_ticks(ticks: DataFrame) -> DataFrame:
     """Distinct ticks whose price is missing, not finite or not positive, with the reason."""
-    return (distinct_records(ticks)
+    return (distinct_records(ticks.filter(tick_rejection_reason().isNotNull()))
             .withColumn("reason", tick_rejection_reason())
-            .filter(F.col("reason").isNotNull())
             .select("topic_partition", "record_offset", "symbol", "price", "reason"))
 
 
@@ -62,21 +58,22 @@ def spread_columns() -> dict[str, Column]:
 
 
 def wide_spread_condition() -> Column:
-    return ((F.col("ask") - F.col("bid")) / F.col("price") * 100) > WIDE_SPREAD_PCT
+    # Also asked of ticks whose price has not been validated yet.
+    return F.try_divide(F.col("ask") - F.col("bid"), F.col("price")) * 100 > WIDE_SPREAD_PCT
 
 
 def extreme_weather_condition() -> Column:
-    t = _num("temperature")
-    return (t > HOT_WEATHER) | (t < COLD_WEATHER)
+    t = F.col("temperature")
+    return ((t > HOT_WEATHER) & ~F.isnan(t)) | (t < COLD_WEATHER)
 
 
 def high_wind_condition() -> Column:
-    return _num("wind_speed") > HIGH_WIND
+    return (F.col("wind_speed") > HIGH_WIND) & ~F.isnan("wind_speed")
 
 
 def sensor_temperature_condition() -> Column:
-    v = _num("value")
-    return (F.col("sensor_type") == "temperature") & ((v > HOT_SENSOR) | (v < COLD_SENSOR))
+    v = F.col("value")
+    return (F.col("sensor_type") == "temperature") & (((v > HOT_SENSOR) & ~F.isnan(v)) | (v < COLD_SENSOR))
 
 
 def low_battery_condition() -> Column:
@@ -96,29 +93,28 @@ def wide_spreads(valid_ticks: DataFrame) -> DataFrame:
 
 
 def extreme_weather(weather: DataFrame) -> DataFrame:
-    return (with_event_time(distinct_records(weather)).filter(extreme_weather_condition())
+    return (with_event_time(distinct_records(weather.filter(extreme_weather_condition())))
             .select("topic_partition", "record_offset", "station_id", "event_time", "temperature"))
 
 
 def high_wind(weather: DataFrame) -> DataFrame:
-    return (with_event_time(distinct_records(weather)).filter(high_wind_condition())
+    return (with_event_time(distinct_records(weather.filter(high_wind_condition())))
             .select("topic_partition", "record_offset", "station_id", "event_time", "wind_speed"))
 
 
 def sensor_temperature_alerts(readings: DataFrame) -> DataFrame:
-    return (with_event_time(distinct_records(readings)).filter(sensor_temperature_condition())
+    return (with_event_time(distinct_records(readings.filter(sensor_temperature_condition())))
             .select("topic_partition", "record_offset", "sensor_id", "event_time", "value"))
 
 
 def low_battery(readings: DataFrame) -> DataFrame:
-    return (with_event_time(distinct_records(readings)).filter(low_battery_condition())
+    return (with_event_time(distinct_records(readings.filter(low_battery_condition())))
             .select("topic_partition", "record_offset", "sensor_id", "event_time", "battery_level"))
 
 
 def events_of_type(events: DataFrame, event_type: str, columns: list[str]) -> DataFrame:
     """Distinct events whose type equals ``event_type`` exactly (case and spaces matter)."""
-    return (with_event_time(distinct_records(events))
-            .filter(F.col("event_type") == event_type)
+    return (with_event_time(distinct_records(events.filter(F.col("event_type") == event_type)))
             .select("topic_partition", "record_offset", *columns))
 
 
@@ -131,8 +127,7 @@ def login_events(events: DataFrame) -> DataFrame:
 
 
 def conversion_events(events: DataFrame) -> DataFrame:
-    return (with_event_time(distinct_records(events))
-            .filter(F.col("event_type").isin(CONVERSION_TYPES))
+    return (with_event_time(distinct_records(events.filter(F.col("event_type").isin(CONVERSION_TYPES))))
             .select("topic_partition", "record_offset", "user_id", "session_id", "event_type",
                     "event_time"))
 
@@ -143,10 +138,10 @@ def lag_alerts(feeds: dict[str, DataFrame]) -> DataFrame:
     for name, limit in LAG_LIMITS_MS.items():
         if name not in feeds:
             continue
-        df = distinct_records(feeds[name]).select(
+        df = distinct_records(feeds[name].filter(lag_ms() > limit)).select(
             "topic", "topic_partition", "record_offset", "record_key",
             lag_ms().alias("lag_ms"), F.lit(limit).cast("bigint").alias("limit_ms"))
-        parts.append(df.filter(F.col("lag_ms") > F.col("limit_ms")))
+        parts.append(df)
     return _union(parts)
 
 
@@ -198,7 +193,7 @@ def consumer_rule_checks(feeds: dict[str, DataFrame]) -> DataFrame:
         df = feeds[name]
         if pre is not None:
             df = pre(df)
-        df = distinct_records(df).select(
+        df = distinct_records(df.filter(F.size(_fired(rules)) > 0)).select(
             "topic", "topic_partition", "record_offset", "record_key",
             F.explode(_fired(rules)).alias("rule"), lag.alias("lag_ms"))
         parts.append(df)

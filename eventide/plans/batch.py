@@ -6,9 +6,10 @@ returns the result as a lazy DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.functions.columns import is_finite
 from eventide.operators import correlate, health, market, rules, sensors, users
 from eventide.sources.feeds import (
     distinct_records,
@@ -23,20 +24,25 @@ def feed_tables(spark: SparkSession, tables_dir: str, names=health.FEEDS) -> dic
     return {n: read_table(spark, tables_dir, n) for n in names}
 
 
-def valid_tick_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return valid_ticks(read_table(spark, tables_dir, "stock_ticks"))
+def _where(rows: DataFrame, condition: Column | None) -> DataFrame:
+    """Rows that meet a condition, applied before copies are dropped: copies are identical, so less is shuffled."""
+    return rows if condition is None else rows.filter(condition)
 
 
-def distinct_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_event_time(distinct_records(read_table(spark, tables_dir, "user_events")))
+def valid_tick_rows(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return valid_ticks(_where(read_table(spark, tables_dir, "stock_ticks"), where))
 
 
-def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_event_time(distinct_records(read_table(spark, tables_dir, "sensor_readings")))
+def distinct_events(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return with_event_time(distinct_records(_where(read_table(spark, tables_dir, "user_events"), where)))
 
 
-def distinct_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return with_event_time(distinct_records(read_table(spark, tables_dir, "weather_readings")))
+def distinct_readings(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return with_event_time(distinct_records(_where(read_table(spark, tables_dir, "sensor_readings"), where)))
+
+
+def distinct_weather(spark: SparkSession, tables_dir: str, where: Column | None = None) -> DataFrame:
+    return with_event_time(distinct_records(_where(read_table(spark, tables_dir, "weather_readings"), where)))
 
 
 # Market -------------------------------------------------------------------
@@ -85,12 +91,12 @@ def validate_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def high_volume_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ticks trading more than 100,000 shares."""
-    return rules.high_volume_trades(valid_tick_rows(spark, tables_dir))
+    return rules.high_volume_trades(valid_tick_rows(spark, tables_dir, rules.high_volume_condition()))
 
 
 def wide_spreads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ticks whose bid-ask spread exceeds 1% of the price."""
-    return rules.wide_spreads(valid_tick_rows(spark, tables_dir))
+    return rules.wide_spreads(valid_tick_rows(spark, tables_dir, rules.wide_spread_condition()))
 
 
 def extreme_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,7 +163,7 @@ def user_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily conversion funnels of users who purchased."""
-    return users.funnels(distinct_events(spark, tables_dir)).drop("purchase_time")
+    return users.funnels(distinct_events(spark, tables_dir, F.col("event_type").isin(rules.CONVERSION_TYPES))).drop("purchase_time")
 
 
 def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -197,13 +203,15 @@ def silent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Search events tagged with the first watched symbol their page mentions."""
-    return correlate.tagged_searches(distinct_events(spark, tables_dir)).select(
+    return correlate.tagged_searches(
+        distinct_events(spark, tables_dir, F.col("event_type") == "SEARCH")).select(
         "topic_partition", "record_offset", "user_id", "event_time", "page", "symbol")
 
 
 def _stock_interest(spark: SparkSession, tables_dir: str):
     ticks = valid_tick_rows(spark, tables_dir)
-    searches = correlate.tagged_searches(distinct_events(spark, tables_dir))
+    searches = correlate.tagged_searches(
+        distinct_events(spark, tables_dir, F.col("event_type") == "SEARCH"))
     return ticks, searches, correlate.stock_interest(ticks, searches)
 
 
@@ -219,8 +227,9 @@ def symbol_interest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return correlate.sensor_weather(distinct_readings(spark, tables_dir), distinct_weather(spark, tables_dir),
-                                    read_table(spark, tables_dir, "site_stations"))
+    return correlate.sensor_weather(
+        distinct_readings(spark, tables_dir, (F.col("sensor_type") == "temperature") & is_finite("value")),
+        distinct_weather(spark, tables_dir, is_finite("temperature")), read_table(spark, tables_dir, "site_stations"))
 
 
 def sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,7 +107,10 @@ def ensure_table(spark: SparkSession, df: DataFrame, path: str) -> None:
     """Create an empty Parquet table with ``df``'s schema unless one exists."""
     try:
         spark.read.parquet(path).schema
-    except Exception:
+    except AnalysisException as error:
+        # Any other failure to read must not pass for a missing table.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         spark.createDataFrame([], df.schema).write.mode("append").parquet(path)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import RECORD_NAME
+from eventide.sources.landing import ensure_table
 
 KAFKA_RENAMES = {"partition": "topic_partition", "offset": "record_offset",
                  "key": "record_key", "value": "record_value", "timestamp": "record_time"}
@@ -38,10 +39,6 @@ def write_topic(records: DataFrame, folder: str, kafka: dict[str, str] | None =
                         F.col("record_value").alias("value"))
          .write.format("kafka").options(**kafka).save())
         return
-    spark = records.sparkSession
-    try:
-        existing = spark.read.parquet(folder).select(*RECORD_NAME)
-        records = records.join(existing, RECORD_NAME, "left_anti")
-    except Exception:
-        pass
-    records.write.mode("append").partitionBy("topic").parquet(folder)
+    ensure_table(records.sparkSession, records, folder)
+    existing = records.sparkSession.read.schema(records.schema).parquet(folder).select(*RECORD_NAME)
+    records.join(existing, RECORD_NAME, "left_anti").write.mode("append").partitionBy("topic").parquet(folder)

@@ -1,62 +1,39 @@
 """A keyed table kept current from an update-mode stream.
 
-Each micro-batch's changed rows replace the rows of the same key. The table is
-partitioned by a coarse time bucket of its window start; a micro-batch only
-touches the buckets its keys fall in (the watermark keeps them recent), so a
-merge rewrites those partitions and never the whole table. The merged
-partitions are materialised with a reliable ``checkpoint()`` in the session's
-checkpoint folder before they overwrite the partitions they were read from.
-
-A replayed micro-batch carries the same rows, so it rewrites the partitions
-with the same content: the table is unchanged.
+Each micro-batch appends its changed rows with the number of the batch; readers
+take the latest row of each key. Nothing that was written before is changed, so
+a failure at any point leaves the table as it was, and a replayed batch, whose
+rows carry the same number, adds nothing that readers see.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.session import checkpoint_root
 from eventide.streaming.jobs import StreamRun
 
-BUCKET = "window_day"
-
-
-def _bucketed(df: DataFrame, time_col: str) -> DataFrame:
-    return df.withColumn(BUCKET, F.date_format(F.col(time_col), "yyyy-MM-dd"))
+BATCH = "batch_number"
 
 
-def merge_batch(batch: DataFrame, table: str, keys: list[str], time_col: str) -> None:
-    """Replace the rows of ``table`` whose key is in ``batch`` and insert new keys."""
-    spark = batch.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "eventide-rdd"))
-    changed = _bucketed(batch.dropDuplicates(keys), time_col)
-    try:
-        existing = spark.read.parquet(table)
-        touched = changed.select(BUCKET).distinct()
-        kept = (existing.join(touched, BUCKET, "left_semi")
-                .join(changed.select(*keys), keys, "left_anti"))
-        merged = kept.unionByName(changed)
-    except Exception:
-        merged = changed
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(table))
+def merge_batch(batch: DataFrame, table: str, keys: list[str], number: int) -> None:
+    """Add a batch's rows to ``table`` as the latest of their keys."""
+    batch.dropDuplicates(keys).withColumn(BATCH, F.lit(number).cast("long")).write.mode("append").parquet(table)
 
 
 def upsert_stream(df: DataFrame, table: str, checkpoint: str, keys: list[str],
-                  time_col: str = "window_start", available_now: bool = True) -> StreamRun:
+                  available_now: bool = True) -> StreamRun:
     """Keep ``table`` equal to the latest row per key of update-mode stream ``df``."""
     writer = (df.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, _: merge_batch(batch, table, keys, time_col))
+              .foreachBatch(lambda batch, number: merge_batch(batch, table, keys, number))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return StreamRun(writer.start(), table, checkpoint)
 
 
-def read_upserted(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop(BUCKET)
+def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The latest row of each key."""
+    rows = spark.read.parquet(table)
+    values = [c for c in rows.columns if c != BATCH]
+    return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("latest")).select("latest.*")

@@ -34,3 +34,15 @@ def test_filters_and_columns_reach_the_scan(spark, tables_small):
     assert "PushedFilters: [IsNotNull(price)" in plan or "GreaterThan(price" in plan
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "exchange" not in scan and "market_cap" not in scan
+
+
+@pytest.mark.parametrize("name, condition", [
+    ("validate_ticks", "price"), ("high_volume_trades", "volume"), ("wide_spreads", "ask"),
+    ("extreme_weather", "temperature"), ("high_wind", "wind_speed"), ("sensor_temperature_alerts", "value"),
+    ("low_battery", "battery_level"), ("purchase_events", "PURCHASE"), ("login_events", "LOGIN"),
+    ("conversion_events", "SIGNUP"), ("lag_alerts", "ingest_time"), ("search_symbols", "SEARCH"),
+    ("stock_interest", "SEARCH"), ("sensor_weather", "temperature"), ("conversion_funnel", "SIGNUP")])
+def test_rules_filter_before_the_shuffle(spark, tables_small, name, condition):
+    """The rule's own condition stands in a filter between a scan and the first exchange above it."""
+    below = [part.split("FileScan")[0] for part in _plan(getattr(batch, name)(spark, tables_small)).split("Exchange ")]
+    assert any(condition in line for part in below[1:] for line in part.splitlines() if "Filter " in line)

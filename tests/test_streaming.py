@@ -3,10 +3,12 @@ micro-batch, each input ending with a far-future row so every window closes."""
 
 import os
 
+import pytest
 from builders import BASE_MS, events, ticks
 
 from eventide.operators import market, users
 from eventide.sources.feeds import distinct_records, read_table_stream, valid_ticks, with_event_time
+from eventide.sources.landing import ensure_table
 from eventide.streaming import jobs, upsert
 
 MIN = 60_000
@@ -65,17 +67,26 @@ def test_stateful_alerts_ignore_arrival_order(spark, tmp_path):
 
 
 def test_upsert_replay_leaves_table_unchanged(spark, tmp_path):
-    table = str(tmp_path / "table")
+    table, keys = str(tmp_path / "table"), ["symbol", "window_start"]
     moving = market.moving_average(valid_ticks(ticks(spark, [{"price": p} for p in (1.0, 2.0, 3.0)])))
-    upsert.merge_batch(moving, table, ["symbol", "window_start"], "window_start")
-    first = sorted(tuple(r) for r in upsert.read_upserted(spark, table).collect())
-    upsert.merge_batch(moving, table, ["symbol", "window_start"], "window_start")
-    assert sorted(tuple(r) for r in upsert.read_upserted(spark, table).collect()) == first
+    rows = lambda: sorted(tuple(r) for r in upsert.read_upserted(spark, table, keys).collect())
+    upsert.merge_batch(moving, table, keys, 0)
+    first = rows()
     changed = moving.limit(1).withColumn("tick_count", moving["tick_count"] + 10)
-    upsert.merge_batch(changed, table, ["symbol", "window_start"], "window_start")
-    after = upsert.read_upserted(spark, table)
-    assert after.count() == len(first)
-    assert after.filter("tick_count > 10").count() == 1
+    upsert.merge_batch(changed, table, keys, 1)
+    after = rows()
+    assert len(after) == len(first) and len(set(after) - set(first)) == 1
+    # Replayed batches, the earlier one too, change nothing.
+    upsert.merge_batch(changed, table, keys, 1)
+    upsert.merge_batch(moving, table, keys, 0)
+    assert rows() == after
+
+
+def test_unreadable_table_is_not_taken_for_a_missing_one(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    (tmp_path / "table" / "part-0.parquet").write_text("not Parquet, made up for the test")
+    with pytest.raises(Exception):
+        ensure_table(spark, spark.range(1), str(tmp_path / "table"))
 
 
 def test_sessions_batch_matches_stream_keys(spark):
