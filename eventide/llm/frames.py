@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from eventide.session import job_folder
 
@@ -15,9 +19,20 @@ def fresh(frame: DataFrame, stem: str) -> str:
     return stem
 
 
+def _reread(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def cut_lineage(frame: DataFrame) -> DataFrame:
     """The frame's rows, written as a table below the shared checkpoint folder and read from there."""
-    spark = frame.sparkSession
-    path = job_folder(spark, "tables")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _reread(frame, job_folder(frame.sparkSession, "tables"))
+
+
+@contextmanager
+def brief_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``cut_lineage`` for large tables that only the steps of one block read: its end removes them."""
+    folder, count = job_folder(spark, "tables"), itertools.count()
+    yield lambda frame: _reread(frame, f"{folder}/{next(count)}")
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

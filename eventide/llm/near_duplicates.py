@@ -6,11 +6,13 @@ meet in tiles, one for each such shingle. The order puts common shingles last,
 which keeps tiles small; it does not change the result.
 
 First every document is compared with one other of its tiles. That joins groups
-of copies by as many links as they have members. Then the tiles that still hold
-documents of different groups are compared in full, within bands of size in which
-the similarity is possible. In both steps bit counts of hashed bitmaps bound the
-overlap from above, and pairs that could be similar are settled by intersecting
-their sorted arrays. Pairs inside a group that is known already are never made.
+of copies by as many links as they have members. Documents beside a group that they
+are not in are then compared with the closest of the members that they meet, another
+one in each tile, which joins copies that differ from the first partner only. Last,
+the tiles that still hold documents of different groups are compared in full, within
+bands of size in which the similarity is possible. In all steps bit counts of hashed
+bitmaps bound the overlap from above, and pairs that could be similar are settled by
+intersecting their sorted arrays. Pairs inside a known group are never made.
 """
 
 from __future__ import annotations
@@ -24,11 +26,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.arrays import UNSPACED, lower, prefix_hashes, ragged, slices, span_hashes, words
-from eventide.llm.frames import cut_lineage, fresh
+from eventide.llm.frames import brief_tables, cut_lineage, fresh
 
 SHINGLE_WORDS = 5
 #: Two documents link when 100 * shared >= SIMILAR_PERCENT * all shingles of both.
 SIMILAR_PERCENT = 75
+#: Sets this similar differ in no larger share of their shingles; the last term allows for rounding.
+WIDEST_GAP = (100 - SIMILAR_PERCENT) / (100 + SIMILAR_PERCENT) + 1e-12
 #: A bitmap has at least this many bits, and as many as its set has shingles, rounded up to a power of two.
 LEAST_BITS = 512
 #: How many common shingles come last, and in how many of the documents read together they must be.
@@ -154,8 +158,8 @@ class Bitmaps:
         self.starts = np.cumsum(self.widths) - self.widths
         self.n = n
 
-    def possible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Which pairs of rows can be similar."""
+    def gaps(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The share of shingles in which each pair of rows differs at least."""
         differ = np.zeros(len(a), dtype=np.int64)
         least = np.minimum(self.widths[a], self.widths[b])
         for width in np.unique(least):
@@ -166,28 +170,43 @@ class Bitmaps:
                     rows = np.flatnonzero(self.widths[side] > part * width)
                     folded[rows] ^= self.words[self.starts[side[rows], None] + part * width + np.arange(width)]
             differ[pairs] = np.bitwise_count(folded).sum(axis=1, dtype=np.int64)
-        return (100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * (self.n[a] + self.n[b])
+        return differ / (self.n[a] + self.n[b])
+
+    def possible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """Which pairs of rows can be similar."""
+        return self.gaps(a, b) <= WIDEST_GAP
 
 
-def possible_pairs(left: pa.Array, right: pa.Array) -> pa.Array:
-    """Whether the sets of two sketches, structs of ``n`` and ``bits``, can be similar."""
+def sketch_gaps(left: pa.Array, right: pa.Array) -> pa.Array:
+    """The gaps between sketches, structs of ``n`` and ``bits``; null where the sets cannot be similar."""
     sides = pa.concat_arrays([left, right])
     bitmaps, rows = Bitmaps(sides.field("bits"), sides.field("n").to_numpy()), np.arange(len(left))
-    return pa.array(bitmaps.possible(rows, rows + len(left)))
+    gaps = bitmaps.gaps(rows, rows + len(left))
+    return pa.array(gaps, mask=gaps > WIDEST_GAP)
+
+
+def _partners(met: DataFrame, sketches: DataFrame, best: Column) -> DataFrame:
+    """Each ``set`` as ``a`` with one ``other`` that it has met and may be similar to, the ``best``, as ``b``."""
+    sketch = F.struct("n", "bits")
+    return met.join(sketches.select("set", sketch.alias("left")), "set").join(
+        sketches.select(F.col("set").alias("other"), sketch.alias("right")), "other").select(
+        "set", "other", "tiles", F.arrow_udf(sketch_gaps, "double").asNondeterministic()(
+            F.col("left"), F.col("right")).alias("gap")).where("gap IS NOT NULL").groupBy(F.col("set").alias("a")).agg(
+        F.max_by("other", best).alias("b"))
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, common: Broadcast) -> DataFrame:
     """The pairs ``a``, ``b`` of sets that are similar, by their whole arrays."""
-    pairs = cut_lineage(pairs)
-    wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    arrays = cut_lineage(texts.join(sketches.join(wanted, "set").select("set", "row"), "row").select(
-        "set", _arrays(common)(F.col("text")).alias("shingles")))
-    both = pairs.join(arrays.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a").join(
-        arrays.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b")
-    return cut_lineage(both.select("a", "b", (F.size("left") + F.size("right")).alias("sizes"),
-                                   F.arrow_udf(shared_values, "bigint").asNondeterministic()(
-                                       F.col("left"), F.col("right")).alias("shared"))
-                       .where((100 + SIMILAR_PERCENT) * F.col("shared") >= SIMILAR_PERCENT * F.col("sizes")).select("a", "b"))
+    with brief_tables(texts.sparkSession) as brief:
+        pairs = brief(pairs)
+        wanted = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
+        arrays = brief(texts.join(sketches.join(wanted, "set").select("set", "row"), "row").select(
+            "set", _arrays(common)(F.col("text")).alias("shingles")))
+        both = pairs.join(arrays.select(F.col("set").alias("a"), F.col("shingles").alias("left")), "a").join(
+            arrays.select(F.col("set").alias("b"), F.col("shingles").alias("right")), "b")
+        shared = F.arrow_udf(shared_values, "bigint").asNondeterministic()(F.col("left"), F.col("right"))
+        return cut_lineage(both.select("a", "b", (F.size("left") + F.size("right")).alias("sizes"), shared.alias("shared")).where(
+            (100 + SIMILAR_PERCENT) * F.col("shared") >= SIMILAR_PERCENT * F.col("sizes")).select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -253,13 +272,17 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     tiles = _tiles(texts, common).repartition("shingle")
     pivots = tiles.groupBy("shingle").agg(F.min("set").alias("pivot"), F.max("set").alias("last")).where("pivot < last")
     shared = cut_lineage(tiles.join(pivots.drop("last"), "shingle").distinct())
-    sketch = F.struct("n", "bits")
-    stars = shared.where("set <> pivot").groupBy("set", "pivot").agg(F.count("*").alias("tiles")).join(
-        sketches.select("set", sketch.alias("left")), "set").join(
-        sketches.select(F.col("set").alias("pivot"), sketch.alias("right")), "pivot").where(
-        F.arrow_udf(possible_pairs, "boolean")(F.col("left"), F.col("right"))).groupBy(F.col("set").alias("a")).agg(
-        F.max_by("pivot", F.struct("tiles", "pivot")).alias("b"))
-    links = _similar(stars, texts, sketches, common)
+    first = shared.where("set <> pivot").groupBy("set", F.col("pivot").alias("other")).agg(F.count("*").alias("tiles"))
+    links = _similar(_partners(first, sketches, F.struct("tiles", "other")), texts, sketches, common)
+
+    grouped = shared.select("shingle", "set").join(components(links), "set", "left")
+    members_met = grouped.where("group IS NOT NULL").groupBy("shingle").agg(
+        F.min_by(F.struct(F.col("set").alias("other"), F.col("group").alias("beside")),
+                 F.xxhash64("shingle", "set")).alias("met")).select("shingle", "met.*")
+    second = grouped.join(members_met, "shingle").where("NOT group <=> beside").groupBy("set", "other").agg(
+        F.count("*").alias("tiles"))
+    links = cut_lineage(links.union(_similar(
+        _partners(second, sketches, F.struct(-F.col("gap"), "other")), texts, sketches, common)))
 
     grouped = shared.select("shingle", "set").join(components(links), "set", "left").withColumn(
         "group", F.coalesce("group", "set"))
