@@ -53,25 +53,3 @@ def order_key(*cols: str) -> Column:
 def floor_div(c: Column, n: int) -> Column:
     """Integer floor division, correct for negative values."""
     return F.floor(c / F.lit(n)).cast("bigint")
-
-
-def window_bounds(start_ms: Column, size_ms: int) -> list[Column]:
-    return [
-        F.timestamp_millis(start_ms).alias("window_start"),
-        F.timestamp_millis(start_ms + F.lit(size_ms)).alias("window_end"),
-    ]
-
-
-def hopping_window_starts(ms: Column, size_ms: int, step_ms: int) -> Column:
-    """Array of the epoch-aligned window starts (ms) whose [start, start+size) holds ms.
-
-    Explodes each row into size/step rows; callers project before exploding.
-    """
-    last = floor_div(ms, step_ms) * F.lit(step_ms)
-    count = size_ms // step_ms
-    return F.sequence(last - F.lit((count - 1) * step_ms), last, F.lit(step_ms).cast("bigint"))
-
-
-def hour_start(ts: str | Column) -> Column:
-    """Epoch-aligned UTC hour of a timestamp, independent of the session time zone."""
-    return F.window(col_of(ts), "1 hour").start

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import floor_div, is_finite
@@ -101,32 +101,40 @@ def sensor_weather(readings: DataFrame, weather: DataFrame, sites: DataFrame,
         F.lit("WEATHER_SENSOR_CORRELATION").alias("alert_type"))
 
 
-def symbol_interest_summary(ticks: DataFrame, searches: DataFrame, pairs: DataFrame,
+def pairs_per_tick_time(ticks: DataFrame, searches: DataFrame, width_ms: int = JOIN_WINDOW_MS) -> DataFrame:
+    """Per symbol and tick time, the ticks and the pairs that ``stock_interest`` makes of them.
+
+    Pairs are counted, not made: each time takes the number of searches around it.
+    As in ``interval_join``, searches are copied into neighbouring time buckets, so
+    that a hot symbol is spread over its buckets.
+    """
+    bucket, none = floor_div(F.col("timestamp"), width_ms), F.lit(0).cast("bigint")
+    t = ticks.groupBy("symbol", "timestamp").agg(F.count("*").alias("ticks")).select(
+        "symbol", "timestamp", "ticks", none.alias("searches"), bucket.alias("bucket"))
+    s = searches.groupBy("symbol", "timestamp").agg(F.count("*").alias("searches")).select(
+        "symbol", "timestamp", none.alias("ticks"), "searches",
+        F.explode(F.sequence(bucket - 1, bucket + 1)).alias("bucket"))
+    around = Window.partitionBy("symbol", "bucket").orderBy("timestamp").rangeBetween(-width_ms, width_ms)
+    return t.unionByName(s).withColumn("pairs", F.col("ticks") * F.sum("searches").over(around)).filter(
+        "ticks > 0").select("symbol", "timestamp", "ticks", "pairs")
+
+
+def symbol_interest_summary(ticks: DataFrame, searches: DataFrame,
                             watch_list: list[str] = WATCH_LIST) -> DataFrame:
     """Per watched symbol and hour: searches, distinct searchers, ticks and pairs.
 
-    Three partial aggregates over one hour key, combined with a union and a
-    final sum, so no side is joined row by row.
+    Partial aggregates over one hour key, combined with a union and a final sum,
+    so no side is joined row by row.
     """
-    def hour(c: str) -> Column:
-        return F.window(F.col(c), "1 hour").start
+    def hour(c: Column) -> Column:
+        return F.window(c, "1 hour").start.alias("hour_start")
 
     tagged = searches.filter(F.col("symbol").isNotNull())
-    s = tagged.groupBy("symbol", hour("event_time").alias("hour_start")).agg(
+    s = tagged.groupBy("symbol", hour(F.col("event_time"))).agg(
         F.count("*").alias("searches"), F.count_distinct("user_id").alias("searching_users"))
-    t = ticks.filter(F.col("symbol").isin(watch_list)).groupBy(
-        "symbol", hour("event_time").alias("hour_start")).agg(F.count("*").alias("ticks"))
-    p = pairs.groupBy("symbol", hour("event_time").alias("hour_start")).agg(
-        F.count("*").alias("pairs"))
-    zero = F.lit(0).cast("bigint")
-    parts = [
-        s.select("symbol", "hour_start", "searches", "searching_users",
-                 zero.alias("ticks"), zero.alias("pairs")),
-        t.select("symbol", "hour_start", zero.alias("searches"), zero.alias("searching_users"),
-                 "ticks", zero.alias("pairs")),
-        p.select("symbol", "hour_start", zero.alias("searches"), zero.alias("searching_users"),
-                 zero.alias("ticks"), "pairs"),
-    ]
-    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    return union.groupBy("symbol", "hour_start").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ["searches", "searching_users", "ticks", "pairs"]])
+    t = pairs_per_tick_time(ticks.filter(F.col("symbol").isin(watch_list)), tagged).groupBy(
+        "symbol", hour(F.timestamp_millis("timestamp"))).agg(
+        F.sum("ticks").alias("ticks"), F.sum("pairs").alias("pairs"))
+    return s.unionByName(t, allowMissingColumns=True).groupBy("symbol", "hour_start").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ["searches", "searching_users", "ticks", "pairs"]])

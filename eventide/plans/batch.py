@@ -208,22 +208,19 @@ def search_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
         "topic_partition", "record_offset", "user_id", "event_time", "page", "symbol")
 
 
-def _stock_interest(spark: SparkSession, tables_dir: str):
-    ticks = valid_tick_rows(spark, tables_dir)
-    searches = correlate.tagged_searches(
+def _ticks_and_searches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return valid_tick_rows(spark, tables_dir), correlate.tagged_searches(
         distinct_events(spark, tables_dir, F.col("event_type") == "SEARCH"))
-    return ticks, searches, correlate.stock_interest(ticks, searches)
 
 
 def stock_interest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged searches paired with valid ticks of their symbol within two minutes."""
-    return _stock_interest(spark, tables_dir)[2]
+    return correlate.stock_interest(*_ticks_and_searches(spark, tables_dir))
 
 
 def symbol_interest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per watched symbol and hour: searches, searchers, ticks and pairs."""
-    ticks, searches, pairs = _stock_interest(spark, tables_dir)
-    return correlate.symbol_interest_summary(ticks, searches, pairs)
+    return correlate.symbol_interest_summary(*_ticks_and_searches(spark, tables_dir))
 
 
 def _sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
