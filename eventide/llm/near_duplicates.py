@@ -10,7 +10,9 @@ of copies by as many links as they have members. Documents beside a group that t
 are not in are then compared with the closest of the members that they meet, another
 one in each tile, which joins copies that differ from the first partner only. Last,
 the tiles that still hold documents of different groups are compared in full, within
-bands of size in which the similarity is possible. In all steps bit counts of hashed
+bands of size in which the similarity is possible. Pairs that share one of their
+first two shingles, as most similar ones do, are made in its tile alone and not in
+each tile that they share. In all steps bit counts of hashed
 bitmaps bound the overlap from above, and pairs that could be similar are settled by
 intersecting their sorted arrays. Pairs inside a known group are never made.
 """
@@ -40,7 +42,7 @@ COMMON_SHINGLES = 100_000
 COMMON_SHARE = 0.005
 TILES_PER_PARTITION = 8
 
-SKETCH = "struct<n: bigint, set: bigint, bits: array<bigint>>"
+SKETCH = "struct<n: bigint, set: bigint, first: bigint, second: bigint, bits: array<bigint>>"
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,6 +69,11 @@ def _longs(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
                                     pa.array(values.view(np.int64)))
 
 
+def _tiled(sizes: np.ndarray) -> np.ndarray:
+    """How many of its first shingles put a set of each size into tiles."""
+    return np.where(sizes > 0, sizes - -(-SIMILAR_PERCENT * sizes // 100) + 1, 0)
+
+
 def _set_hashes(found: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     ends = np.cumsum(sizes)
     return span_hashes(prefix_hashes(found), ends - sizes, ends)
@@ -94,15 +101,18 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
 
 
 def _sketch(common: Broadcast) -> Callable[[Column], Column]:
-    kind = pa.struct([("n", pa.int64()), ("set", pa.int64()), ("bits", pa.list_(pa.int64()))])
+    kind = pa.struct([("n", pa.int64()), ("set", pa.int64()), ("first", pa.int64()), ("second", pa.int64()),
+                      ("bits", pa.list_(pa.int64()))])
 
     def make(found: np.ndarray, sizes: np.ndarray) -> pa.Array:
         width = 1 << np.ceil(np.log2(np.maximum(sizes, LEAST_BITS))).astype(np.int64)
         bit = np.repeat(np.cumsum(width) - width, sizes) + (found & (np.repeat(width, sizes) - 1).astype(np.uint64)).astype(np.int64)
         odd = np.bincount(bit, minlength=width.sum()) % 2
         bits = np.packbits(odd.astype(np.uint8)).view(np.uint64)
+        leading, start = np.append(found, np.uint64(0)).view(np.int64), np.cumsum(sizes) - sizes
         return pa.StructArray.from_arrays([
             pa.array(sizes.astype(np.int64)), pa.array(_set_hashes(found, sizes).view(np.int64)),
+            pa.array(leading[start]), pa.array(leading[start + (_tiled(sizes) > 1)]),
             _longs(bits, width // 64)], fields=list(kind))
 
     @F.arrow_udf(SKETCH)
@@ -120,7 +130,7 @@ def _tiles(texts: DataFrame, common: Broadcast) -> DataFrame:
                 found, sizes = shingle_sets(data, bounds, common.value)
                 sets, first = np.unique(_set_hashes(found, sizes), return_index=True)
                 starts, n = (np.cumsum(sizes) - sizes)[first], sizes[first]
-                quarter = np.where(n > 0, n - -(-SIMILAR_PERCENT * n // 100) + 1, 0)
+                quarter = _tiled(n)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(found[ragged(starts, quarter)].view(np.int64)),
                     pa.array(np.repeat(sets, quarter).view(np.int64))], ["shingle", "set"])
@@ -226,11 +236,25 @@ def components(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _made_elsewhere(shingle: np.ndarray, leading: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which pairs of rows share a leading shingle whose tile is not this one.
+
+    Both sets of a pair are in the tiles of all their leading shingles, so the pair
+    is made in that of the first one that they share.
+    """
+    elsewhere, settled = np.zeros(len(a), dtype=bool), np.zeros(len(a), dtype=bool)
+    for own in leading:
+        shared = (own[a] == leading[0][b]) | (own[a] == leading[1][b])
+        elsewhere |= shared & ~settled & (own[a] != shingle[a])
+        settled |= shared
+    return elsewhere
+
+
 def _compare_tiles(tiles: pa.Table) -> pa.Table:
     """Possible pairs of different groups within each shingle's tile."""
-    shingle, sets, group, n = (tiles[c].to_numpy() for c in ("shingle", "set", "group", "n"))
-    order = np.lexsort((n, shingle))
-    shingle, sets, group, n = shingle[order], sets[order], group[order], n[order]
+    columns = np.stack([tiles[c].to_numpy() for c in ("shingle", "set", "group", "n", "first", "second")])
+    order = np.lexsort((columns[3], columns[0]))
+    shingle, sets, group, n, *leading = columns[:, order]
     bitmaps = Bitmaps(tiles["bits"].combine_chunks().take(pa.array(order)), n)
     left, found, step = np.arange(len(n)), [np.empty((0, 2), np.int64)], 0
     while len(left):
@@ -242,6 +266,7 @@ def _compare_tiles(tiles: pa.Table) -> pa.Table:
         left, right = left[banded], right[banded]
         apart = np.flatnonzero(group[left] != group[right])
         apart = apart[bitmaps.possible(left[apart], right[apart])]
+        apart = apart[~_made_elsewhere(shingle, leading, left[apart], right[apart])]
         found.append(np.stack([sets[left[apart]], sets[right[apart]]], axis=1))
     pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
@@ -266,7 +291,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
     members = cut_lineage(keyed.select(F.col(key).alias("key"), F.col(row).alias("row"), _sketch(common)(
         F.col(text)).alias("sketch")).select("key", "row", "sketch.*"))
     sketches = cut_lineage(members.where("n > 0").groupBy("set").agg(
-        F.min("row").alias("row"), F.first("n").alias("n"), F.first("bits").alias("bits")))
+        F.min("row").alias("row"), *(F.first(c).alias(c) for c in ("n", "first", "second", "bits"))))
 
     # One shuffle of the tiles serves both sides of this join.
     tiles = _tiles(texts, common).repartition("shingle")
@@ -288,7 +313,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", key: str = "
         "group", F.coalesce("group", "set"))
     mixed = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     buckets = TILES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = grouped.join(mixed, "shingle", "left_semi").join(sketches.select("set", "n", "bits"), "set").groupBy(
+    pairs = grouped.join(mixed, "shingle", "left_semi").join(sketches.drop("row"), "set").groupBy(
         F.pmod("shingle", F.lit(buckets)).alias("bucket")).applyInArrow(_compare_tiles, "a bigint, b bigint").distinct()
     groups = components(links.union(_similar(pairs, texts, sketches, common)))
 
