@@ -134,9 +134,10 @@ def start_landing(spark: SparkSession, tables_dir: str, feed: str, target_dir: s
     ensure_table(spark, prepared.select(*out_cols), quarantine_path)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        rows = batch.select(*out_cols)
+        rows = batch.select(*out_cols).persist()
         merge_new_records(rows.filter(F.col("reason").isNull()).drop("reason"), landed_path)
         merge_new_records(rows.filter(F.col("reason").isNotNull()), quarantine_path)
+        rows.unpersist()
 
     writer = prepared.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     if available_now:

@@ -82,3 +82,12 @@ def counts(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted and failed records per topic over everything consumed so far."""
     return spark.read.parquet(os.path.join(folder, "counts")).groupBy("topic").agg(
         F.sum("accepted").alias("accepted"), F.sum("failed").alias("failed"))
+
+
+def rule_checks_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Run the consumer over what the feeds hold and return each rule that fired per record.
+
+    Accepted and failed counts are in ``counts`` of the same folder; given the
+    ``folder`` of an earlier run, it resumes there.
+    """
+    return rule_rows(spark, consume_available(spark, tables_dir, folder))

@@ -10,7 +10,7 @@ checkpoint); update-mode results are written per micro-batch into
 ``latest_by_key`` reads the current row of every key from them.
 
 Watermark delays are parameters (``delay_ms``); rows older than the watermark
-are dropped, and ``drop_counts`` reports how many per micro-batch.
+are dropped, and ``finish`` reports how many per micro-batch.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from eventide.functions.columns import EVENT_ORDER, is_finite
 from eventide.operators import correlate, market, sensors, users
@@ -225,18 +226,26 @@ def latest_by_key(spark: SparkSession, output: str, keys: list[str]) -> DataFram
     return rows.withColumn("_n", F.row_number().over(latest)).filter("_n = 1").drop("_n", "batch_id")
 
 
-def drop_counts(job: str, query: StreamingQuery) -> list[dict]:
-    """Rows dropped behind the watermark, per micro-batch and stateful operator, from
-    the query's recent progress reports."""
-    out = []
-    for progress in query.recentProgress:
-        for i, op in enumerate(progress.stateOperators):
-            out.append({
-                "job": job,
-                "batch_id": int(progress.batchId),
-                "operator": i,
-                "operator_name": op.operatorName,
-                "input_rows": int(progress.numInputRows),
-                "dropped_by_watermark": int(op.numRowsDroppedByWatermark),
-            })
-    return out
+DROP_COUNTS = ("job string, batch_id bigint, operator int, operator_name string, input_rows bigint, "
+               "dropped_by_watermark bigint")
+
+
+def drop_counts(job: str, progress: StreamingQueryProgress) -> list[tuple]:
+    """Rows that one micro-batch dropped behind the watermark, per stateful operator."""
+    return [(job, int(progress.batchId), i, op.operatorName, int(progress.numInputRows),
+             int(op.numRowsDroppedByWatermark)) for i, op in enumerate(progress.stateOperators)]
+
+
+def finish(job: str, query: StreamingQuery, poll_seconds: int = 5) -> list[tuple]:
+    """Wait for a query that ends by itself; returns the drop counts of all its micro-batches.
+
+    Spark keeps only the latest progress reports, so they are gathered on the way.
+    """
+    counts, ended = {}, False
+    while not ended:
+        ended = query.awaitTermination(poll_seconds)
+        # A batch can be reported more than once, its last report without rows.
+        for progress in query.recentProgress:
+            for row in drop_counts(job, progress):
+                counts[row[1:3]] = max(row, counts.get(row[1:3], row), key=lambda r: r[4:])
+    return list(counts.values())
