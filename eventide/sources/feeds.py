@@ -31,17 +31,14 @@ def read_table_stream(spark: SparkSession, tables_dir: str, name: str,
     """Read a table as a stream of files, with its declared schema.
 
     ``<dir>/<name>.parquet`` may be a folder that files keep arriving in, or a
-    single file among other tables' files (then the folder is watched for that
-    file name only). Files are taken in arrival order; ``max_files_per_trigger``
+    single file among other tables' files. Files are taken in arrival order; ``max_files_per_trigger``
     bounds the size of each micro-batch.
     """
     reader = spark.readStream.schema(schemas.TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = table_path(tables_dir, name)
-    if os.path.isfile(path):
-        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
-    return reader.parquet(path)
+    # A path with a pattern may name a file or a folder; a plain one must be a folder.
+    return reader.parquet(table_path(tables_dir, f"{{{name}}}"))
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ from eventide.streaming import stateful
 
 DEFAULT_DELAY_MS = 600_000
 
+#: Event time of the row that ends a feed. No result at or after it is real.
+END_OF_INPUT = datetime(2200, 1, 1, tzinfo=timezone.utc)
+
 
 def watermarked(feed: DataFrame, delay_ms: int = DEFAULT_DELAY_MS) -> DataFrame:
     """A raw feed stream with ``event_time`` and a watermark ``delay_ms`` behind it."""
@@ -249,3 +253,10 @@ def finish(job: str, query: StreamingQuery, poll_seconds: int = 5) -> list[tuple
             for row in drop_counts(job, progress):
                 counts[row[1:3]] = max(row, counts.get(row[1:3], row), key=lambda r: r[4:])
     return list(counts.values())
+
+
+def finish_all(spark: SparkSession, runs: dict[str, StreamRun], table: str) -> None:
+    """Wait for runs that end by themselves, and add their drop counts to ``table``."""
+    rows = [row for job, started in runs.items() for row in finish(job, started.query)]
+    if rows:
+        spark.createDataFrame(rows, DROP_COUNTS).write.mode("append").parquet(table)
