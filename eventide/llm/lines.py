@@ -1,5 +1,8 @@
 """Removal of lines that repeat an earlier line, up to one changed word.
 
+Exact repeats go at any length, such as menu items and short footers; a changed
+word is allowed in lines of six words or more. Equal lines share a hash of their words.
+
 Lines within one edit (a word replaced, added or left out) become equal when the
 right word is deleted, so every line is joined on hashes of its variants with one
 word deleted. The deleted word's place verifies the distance: equal variants that
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.frames import cut_lineage, fresh
 
-#: In shorter lines one word is no small change; they are left alone.
+#: In shorter lines one word is no small change; only their exact repeats go.
 MIN_WORDS = 6
 
 
@@ -72,7 +75,8 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     Earlier is a smaller ``key``, then a smaller line number; a null key comes first.
     All lines are judged as they stand in the input, so a line goes if any earlier
     line is near, even one that goes itself. Case and white space do not matter.
-    Lines of under six words stay. Null texts stay null, a text can become empty,
+    Lines of under six words go only if an earlier line has the same words, and lines
+    without a word stay. Null texts stay null, a text can become empty,
     and rows that repeat both key and text fare alike. With ``counts``, a struct of
     that name tells how many ``lines`` a changed text had and how many were ``removed``.
     """
@@ -80,10 +84,9 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     keyed = documents.withColumn(row, F.xxhash64(key, text))
     texts = keyed.select(F.col(row).alias("row"), F.col(text).alias("text"))
     split = keyed.select(F.col(key).alias("key"), F.col(row).alias("row"), F.posexplode(F.split(text, "\n")).alias("line", "body"))
-    long = F.size("words") >= MIN_WORDS
     lines = cut_lineage(split.withColumn("words", line_words(F.col("body"))).select(
-        "key", "row", "line", F.when(long, F.xxhash64("words")).alias("content"),
-        F.when(long, _half_keys(F.col("words"))).alias("halves")))
+        "key", "row", "line", F.when(F.size("words") > 0, F.xxhash64("words")).alias("content"),
+        F.when(F.size("words") >= MIN_WORDS, _half_keys(F.col("words"))).alias("halves")))
     first = cut_lineage(lines.where("content IS NOT NULL").groupBy("content").agg(
         F.min(F.struct("key", "row", "line")).alias("first")))
     edited = _edited(texts, lines, first).withColumn("edited", F.lit(True))

@@ -25,7 +25,8 @@ def plain(documents):
         kept = []
         for line in text.split("\n"):
             words = split[at]
-            if len(words) < 6 or not any(len(w) >= 6 and near(w, words) for w in split[:at]):
+            edited = len(words) >= 6 and any(len(w) >= 6 and near(w, words) for w in split[:at])
+            if not words or not (edited or words in split[:at]):
                 kept.append(line)
             at += 1
         out[key] = "\n".join(kept)
@@ -58,7 +59,14 @@ def test_repeated_rows_and_null_keys(spark):
     text = "one two three four five six\nseven"
     frame = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text.upper())], "doc_id int, text string")
     assert sorted((r.doc_id or 0, r.text) for r in lines.remove_repeated_lines(frame).collect()) == [
-        (0, text), (1, "seven"), (1, "seven"), (2, "SEVEN")]
+        (0, text), (1, ""), (1, ""), (2, "")]
+
+
+def test_short_lines_go_only_if_repeated_exactly(spark):
+    frame = spark.createDataFrame([(1, "Home\n\nAll rights reserved"), (2, "home \n\nNo rights reserved\nall  rights reserved")],
+                                  "doc_id int, text string")
+    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(frame).collect()} == {
+        1: "Home\n\nAll rights reserved", 2: "\nNo rights reserved"}
 
 
 def test_report(spark, tables_small):
