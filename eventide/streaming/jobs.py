@@ -16,6 +16,7 @@ are dropped, and ``finish`` reports how many per micro-batch.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -256,7 +257,12 @@ def finish(job: str, query: StreamingQuery, poll_seconds: int = 5) -> list[tuple
 
 
 def finish_all(spark: SparkSession, runs: dict[str, StreamRun], table: str) -> None:
-    """Wait for runs that end by themselves, and add their drop counts to ``table``."""
-    rows = [row for job, started in runs.items() for row in finish(job, started.query)]
+    """Wait for runs that end by themselves, and add their drop counts to ``table``.
+
+    All are watched at once, so that no long run loses reports while another is waited for.
+    """
+    with ThreadPoolExecutor(max(len(runs), 1)) as pool:
+        counts = list(pool.map(lambda job: finish(job, runs[job].query), runs))
+    rows = [row for found in counts for row in found]
     if rows:
         spark.createDataFrame(rows, DROP_COUNTS).write.mode("append").parquet(table)
