@@ -24,6 +24,7 @@ from eventide.llm.bpe import PATTERN, Vocabulary
 from eventide.session import job_folder
 
 GROUP = ["source", "lang", "tokenizer"]
+SUMS = ["documents", "tokens"]
 LOG = "batch string, folder string"
 LEDGER = "doc_id bigint, source string, lang string, tokenizer string, documents bigint, tokens bigint"
 
@@ -105,18 +106,24 @@ def commit(spark: SparkSession, store: str, batch: str, changes: DataFrame) -> N
 
 
 def corpus_token_totals(spark: SparkSession, tables_dir: str, rank_file: str | None = None) -> DataFrame:
-    """Token totals of the corpus without repeated texts.
+    """Token totals of all documents, and beside them the totals without repeated texts.
 
-    All documents are counted and committed; then the copies of each text but the
-    one with the smallest id are deleted by a second batch.
+    All documents are counted and committed, which gives ``documents`` and ``tokens``.
+    A second batch then deletes the copies of each text but the one with the smallest
+    id, which gives ``distinct_documents`` and ``distinct_tokens``; these are 0 where
+    a group holds nothing but such copies.
     """
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     store = create_store(spark, job_folder(spark, "token-counts"))
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").withColumn(
         "tokenizer", F.lit(os.path.basename(rank_file)))
     commit(spark, store, "documents", count_tokens(documents, rank_file).withColumn("deleted", F.lit(False)))
+    whole = totals(spark, store)
     keyed = documents.select("doc_id", "source", "lang", "tokenizer", F.sha2("text", 256).alias("digest"))
     first = keyed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     copies = keyed.join(first, "digest").where("doc_id > first_id")
     commit(spark, store, "copies", copies.withColumns({"tokens": F.lit(0).cast("long"), "deleted": F.lit(True)}))
-    return totals(spark, store)
+    both = whole.withColumns({f"distinct_{name}": F.lit(0).cast("long") for name in SUMS}).unionByName(
+        totals(spark, store).select(*GROUP, *(F.lit(0).cast("long").alias(name) for name in SUMS),
+                                    *(F.col(name).alias(f"distinct_{name}") for name in SUMS)))
+    return both.groupBy(*GROUP).agg(*(F.sum(name).alias(name) for name in both.columns if name not in GROUP))

@@ -51,9 +51,17 @@ def test_corpus(spark, tables_small):
     encoding = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
     first, expected = {}, {}
     for r in spark.read.parquet(f"{tables_small}/documents.parquet").orderBy("doc_id").collect():
-        if r.text is None or first.setdefault(r.text, r.doc_id) == r.doc_id:
-            key = r.source, r.lang, "byte_bpe_50k.tiktoken"
-            n, tokens = expected.get(key, (0, 0))
-            expected[key] = n + 1, tokens + len(encoding.encode_ordinary(r.text or ""))
-    assert {(r.source, r.lang, r.tokenizer): (r.documents, r.tokens)
+        tokens = len(encoding.encode_ordinary(r.text or ""))
+        kept = r.text is None or first.setdefault(r.text, r.doc_id) == r.doc_id
+        sums = expected.setdefault((r.source, r.lang, "byte_bpe_50k.tiktoken"), [0, 0, 0, 0])
+        sums[:] = [a + b for a, b in zip(sums, [1, tokens, kept, tokens * kept])]
+    assert {(r.source, r.lang, r.tokenizer): [r.documents, r.tokens, r.distinct_documents, r.distinct_tokens]
             for r in token_counts.corpus_token_totals(spark, tables_small).collect()} == expected
+
+
+def test_a_source_of_copies_keeps_its_totals(spark, tmp_path):
+    spark.createDataFrame([(1, "a", "en", "one text"), (2, "b", "en", "one text"), (3, None, "en", None)],
+                          "doc_id long, source string, lang string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = token_counts.corpus_token_totals(spark, str(tmp_path)).collect()
+    assert {r.source: (r.documents, r.distinct_documents) for r in found} == {"a": (1, 1), "b": (1, 0), None: (1, 1)}
+    assert {r.source: r.tokens for r in found}["b"] == {r.source: r.tokens for r in found}["a"] > 0
