@@ -46,13 +46,17 @@ def gram_weights(raw: DataFrame, trusted: DataFrame, text: str = "text") -> list
     """Each bucket's log ratio of trusted to raw frequency.
 
     Counts cover every text of both frames, with one added to each bucket; null and
-    empty texts add nothing, repeated rows count each time.
+    empty texts add nothing, repeated rows count each time. Without any trusted gram
+    there is nothing to compare with: all weights are 0, so that every document scores
+    0 and only the base rules decide.
     """
     count = lambda frame, name: frame.select(F.explode(grams(F.col(text))).alias("bucket")).groupBy("bucket").agg(
         F.count("*").alias(name))
     both = count(raw, "raw").join(count(trusted, "trusted"), "bucket", "full").fillna(0).collect()
     # One number for each bucket, however large the corpus is.
     raw_total, trusted_total = (sum(r[name] for r in both) + BUCKETS for name in ("raw", "trusted"))
+    if trusted_total == BUCKETS:
+        return [0.0] * BUCKETS
     weights = [math.log(raw_total / trusted_total)] * BUCKETS
     for r in both:
         weights[r.bucket] += math.log((r.trusted + 1) / (r.raw + 1))

@@ -52,6 +52,14 @@ def test_held_out_labels(spark, tables_odd):
     assert right[1] > 0.97 and right[0] > 0.8
 
 
+def test_without_trusted_text_only_the_base_rules_decide(spark, tables_small):
+    documents = spark.read.parquet(f"{tables_small}/documents.parquet")
+    labels = spark.read.parquet(f"{tables_small}/labels.parquet").where("quality = 0")
+    judged = quality.judge(documents, quality.gram_weights(documents, quality.trusted_sample(documents, labels)))
+    assert judged.where("quality.score <> 0 OR quality.kept = quality.base_failed").isEmpty()
+    assert quality.keep_good(documents, labels).count() == judged.where("NOT quality.base_failed").count() > 0
+
+
 def test_filter_keeps_the_columns(spark, tables_small):
     documents = spark.read.parquet(f"{tables_small}/documents.parquet")
     kept = quality.keep_good(documents, spark.read.parquet(f"{tables_small}/labels.parquet"))
