@@ -1,16 +1,16 @@
-"""Removal of repeated passages by a depth-limited radix sort of text suffixes.
+"""Removal of repeated passages by grouping text windows on their hashes.
 
 A passage is repeated if a window of ``WINDOW`` bytes starts in more than one
-place of the corpus. All suffixes are ordered by most significant digit first,
-only as deep as a window, and groups of one drop out after each pass:
+place of the corpus. Windows are told apart by ever closer hashes, and groups of
+one drop out after each pass:
 
-1. The first digit of a suffix is the smallest hash among the half-window strings
-   that its window holds. Neighbouring suffixes share it, so a run of them is one
+1. The digit of a window is the smallest hash among the half-window strings that it
+   holds. Neighbouring windows share it, so a run of them is one
    row, about one for every hundred bytes.
 2. Within a digit, runs are told apart by the bytes that they cover. Runs that
    agree in all of them are repeated as a whole.
-3. Only suffixes of runs that share a digit and differ, which lie at the edges of
-   repeated passages, are ordered one by one, by their whole window.
+3. Only windows of runs that share a digit and differ, which lie at the edges of
+   repeated passages, are compared one by one, by all their bytes.
 
 Every pass is a grouped count, so a passage that very many documents share is
 summed up before it is shuffled. Strings are compared by 64-bit hashes.
