@@ -1,44 +1,58 @@
-"""Reading and writing topics: Kafka when a broker is configured, Parquet folders otherwise.
+"""Topics on a Kafka broker: the columns, options and positions that Spark's Kafka source and sink take.
 
-A topic record has the columns Spark's Kafka source produces (topic, partition,
-offset, key, value, timestamp), renamed to the feed envelope names. The Kafka
-path is option wiring only; it needs the Kafka connector on the classpath.
+They need the Kafka connector on the classpath. Without a broker, topics are Parquet
+folders, which every job reads and writes in the same columns.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import json
 
-from eventide.functions.columns import RECORD_NAME
-from eventide.sources.landing import ensure_table
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 KAFKA_RENAMES = {"partition": "topic_partition", "offset": "record_offset",
                  "key": "record_key", "value": "record_value", "timestamp": "record_time"}
 
+#: What Kafka takes for the earliest record of a partition.
+EARLIEST = -2
+
 
-def read_topic(spark: SparkSession, topics: list[str], kafka: dict[str, str],
-               streaming: bool = True) -> DataFrame:
-    """Read keyed records from the earliest offset, with the envelope columns."""
-    reader = spark.readStream if streaming else spark.read
-    df = (reader.format("kafka").options(**kafka)
-          .option("subscribe", ",".join(topics))
-          .option("startingOffsets", "earliest").load())
-    return df.select("topic", *[F.col(k).alias(v) for k, v in KAFKA_RENAMES.items()])
+def from_kafka(records: DataFrame) -> DataFrame:
+    """Records of the Kafka source in the columns of raw records."""
+    return records.select("topic", *(F.col(name).alias(own) for name, own in KAFKA_RENAMES.items()))
 
 
-def write_topic(records: DataFrame, folder: str, kafka: dict[str, str] | None = None) -> None:
-    """Write keyed records (``topic``, ``record_key``, ``record_value``) to their topics.
+def to_kafka(records: DataFrame, topic: Column, key: Column, value: Column) -> DataFrame:
+    """Rows in the columns that the Kafka sink writes: each goes to the topic it names."""
+    return records.select(topic.alias("topic"), key.cast("binary").alias("key"), value.cast("binary").alias("value"))
 
-    With Kafka options, each row goes to the topic in its ``topic`` column. Without,
-    rows are merged into a Parquet folder partitioned by topic: rows whose record
-    name is already there are skipped, so a rerun writes nothing twice.
+
+def starting_offsets(partitions: dict[str, int], positions: DataFrame | None = None) -> str:
+    """The ``startingOffsets`` option for topics with so many partitions each.
+
+    ``positions`` has ``topic``, ``topic_partition`` and ``next_offset``, as the topic
+    consumer reports them: one row for each partition. Others start at their first record.
     """
-    if kafka:
-        (records.select("topic", F.col("record_key").alias("key"),
-                        F.col("record_value").alias("value"))
-         .write.format("kafka").options(**kafka).save())
-        return
-    ensure_table(records.sparkSession, records, folder)
-    existing = records.sparkSession.read.schema(records.schema).parquet(folder).select(*RECORD_NAME)
-    records.join(existing, RECORD_NAME, "left_anti").write.mode("append").partitionBy("topic").parquet(folder)
+    offsets = {topic: dict.fromkeys(map(str, range(count)), EARLIEST) for topic, count in partitions.items()}
+    for row in positions.collect() if positions else []:
+        if row.topic in offsets:
+            offsets[row.topic][str(row.topic_partition)] = row.next_offset
+    return json.dumps(offsets)
+
+
+def read_topics(spark: SparkSession, partitions: dict[str, int], kafka: dict[str, str],
+                positions: DataFrame | None = None) -> DataFrame:
+    """Raw records of the topics as a stream, from ``positions`` or else from the earliest.
+
+    A stream with a checkpoint goes on from there and doesn't look at ``positions``; these
+    serve when the checkpoint is lost or the topics are read by a new job.
+    """
+    return from_kafka(spark.readStream.format("kafka").options(**kafka).option("subscribe", ",".join(partitions)).option(
+        "startingOffsets", starting_offsets(partitions, positions)).load())
+
+
+def kafka_writer(records: DataFrame, kafka: dict[str, str]) -> DataStreamWriter:
+    """A writer of ``to_kafka`` rows. Kafka may get a batch again after a failure, so its readers must allow for copies."""
+    return records.writeStream.format("kafka").options(**kafka)
