@@ -1,9 +1,8 @@
 """Landing the feeds: one clean row per record, rejected records to a quarantine.
 
-``landed_*`` and ``quarantined_*`` are lazy DataFrame transformations, the same
-on a table and on a stream. ``land_feed`` runs them as a checkpointed stream
-whose micro-batches are merged into the landed table on the record name, so a
-replayed micro-batch, a rerun or a restart never adds a row twice.
+``land_feed`` runs a checkpointed stream whose micro-batches are merged into the landed
+table on the record name, so a replayed micro-batch, a rerun or a restart never adds a
+row twice.
 """
 
 from __future__ import annotations
@@ -61,22 +60,9 @@ def _prepared(feed_df: DataFrame, feed: str) -> DataFrame:
     return df.withColumn("reason", rejection_reason(feed))
 
 
-def _distinct(df: DataFrame) -> DataFrame:
-    if df.isStreaming:
-        return df.withWatermark("ingest_time", "1 hour").dropDuplicatesWithinWatermark(RECORD_NAME)
-    return df.dropDuplicates(RECORD_NAME)
-
-
-def landed(feed_df: DataFrame, feed: str) -> DataFrame:
-    """One row per accepted record, in the landed layout."""
-    df = _distinct(_prepared(feed_df, feed))
-    return df.filter(F.col("reason").isNull()).select(*LANDED_COLUMNS[feed])
-
-
-def quarantined(feed_df: DataFrame, feed: str) -> DataFrame:
-    """One row per rejected record, in the landed layout plus ``reason``."""
-    df = _distinct(_prepared(feed_df, feed))
-    return df.filter(F.col("reason").isNotNull()).select(*LANDED_COLUMNS[feed], "reason")
+def landed_layout(feed_df: DataFrame, feed: str) -> DataFrame:
+    """Rows of a feed, accepted or not, with the columns of its landed table."""
+    return _prepared(feed_df, feed).select(*LANDED_COLUMNS[feed])
 
 
 def merge_new_records(batch: DataFrame, target: str) -> None:

@@ -45,9 +45,7 @@ def test_land_dedupes_quarantines_and_resumes(spark, tmp_path):
 
 
 def test_landed_columns_for_every_feed(spark, tables_odd):
-    from eventide.sources.feeds import read_table
-
     for feed, cols in landing.LANDED_COLUMNS.items():
-        df = landing.landed(read_table(spark, tables_odd, feed), feed)
+        df = spark.read.parquet(landing.land_feed(spark, tables_odd, feed)[0])
         assert df.columns == cols
         assert df.count() == df.dropDuplicates(["topic", "topic_partition", "record_offset"]).count()
