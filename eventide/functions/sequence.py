@@ -19,6 +19,13 @@ def with_chunk(df: DataFrame, time_ms: str | Column, chunk_ms: int, name: str =
     return df.withColumn(name, F.floor(t / F.lit(chunk_ms)).cast("bigint"))
 
 
+def _carried_into(rows: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with the columns of their chunk's summary; null keys are keys like any other."""
+    names = {k: f"_{k}_of_chunk" for k in keys}
+    same = [F.col(k).eqNullSafe(F.col(other)) for k, other in names.items()]
+    return rows.join(summary.withColumnsRenamed(names), same, "left").drop(*names.values())
+
+
 def previous_row(df: DataFrame, keys: list[str], order: list[str], carry: list[str],
                  chunk: str = "chunk", out: str = "previous") -> DataFrame:
     """Add ``out``: a struct of the ``carry`` columns of the previous row in ``order`` per key.
@@ -34,11 +41,36 @@ def previous_row(df: DataFrame, keys: list[str], order: list[str], carry: list[s
     carried = last.select(
         *keys, chunk,
         F.lag("_last").over(Window.partitionBy(*keys).orderBy(chunk)).alias("_carried"))
-    return (rows.join(carried, [*keys, chunk], "left")
+    return (_carried_into(rows, carried, [*keys, chunk])
             .withColumn(out, F.coalesce(F.col(out), F.col("_carried")))
             .drop("_carried"))
 
 
+def latest_at(rows: DataFrame, lookups: DataFrame, keys: list[str], time_ms: str, order: list[str], carry: list[str],
+              chunk_ms: int, out: str = "latest") -> DataFrame:
+    """As-of join: ``lookups`` with ``out``, the ``carry`` columns of the last row per key at or before their time.
+
+    Both frames have ``keys`` and ``time_ms``; among rows of one time, the last by ``order``
+    counts. Null if there is none, however far back. Rows and lookups are merged per (key,
+    chunk) in one sorted pass; where a chunk has no earlier row, the last one of the chunks
+    before is carried into it, also over chunks without any.
+    """
+    found = F.struct(*carry)
+    merged = with_chunk(
+        rows.select(*keys, F.col(time_ms).alias("_ms"), F.lit(False).alias("_is_lookup"), F.struct(*order).alias("_order"),
+                    found.alias("_found")).unionByName(
+            lookups.select(*keys, F.col(time_ms).alias("_ms"), F.lit(True).alias("_is_lookup"),
+                           F.struct(*lookups.columns).alias("_lookup")), allowMissingColumns=True), "_ms", chunk_ms, "_chunk")
+    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy("_ms", "_is_lookup", "_order")
+    seen = merged.withColumn(out, F.last("_found", ignorenulls=True).over(in_chunk)).filter("_is_lookup")
+    # One row for each key and chunk, also for chunks with lookups only.
+    ends = merged.groupBy(*keys, "_chunk").agg(
+        F.max_by("_found", F.when(~F.col("_is_lookup"), F.struct("_ms", "_order"))).alias("_end"))
+    before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select(*keys, "_chunk", F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    return _carried_into(seen, carried, [*keys, "_chunk"]).select("_lookup.*", F.coalesce(out, "_carried").alias(out))
+
+
 def running_max_before(df: DataFrame, keys: list[str], order: list[str], value: str,
                        chunk: str = "chunk", out: str = "max_before") -> DataFrame:
     """Add ``out``: the largest ``value`` among rows strictly before each row in ``order``.
@@ -53,6 +85,16 @@ def running_max_before(df: DataFrame, keys: list[str], order: list[str], value:
     earlier = (Window.partitionBy(*keys).orderBy(chunk)
                .rowsBetween(Window.unboundedPreceding, -1))
     carried = per_chunk.select(*keys, chunk, F.max("_chunk_max").over(earlier).alias("_carried"))
-    return (rows.join(carried, [*keys, chunk], "left")
+    return (_carried_into(rows, carried, [*keys, chunk])
             .withColumn(out, F.greatest(F.col(out), F.col("_carried")))
             .drop("_carried"))
+
+
+def running_total_before(df: DataFrame, keys: list[str], value: str, chunk: str = "chunk") -> DataFrame:
+    """Add ``before_<chunk>``, the sum of ``value`` over the earlier chunks of each key, and ``all``, that over every chunk."""
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    sums = df.groupBy(*keys, chunk).agg(F.sum(value).alias("_sum")).select(
+        *keys, chunk, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias(f"before_{chunk}"),
+        F.sum("_sum").over(whole).alias("all"))
+    return _carried_into(df, sums, [*keys, chunk])

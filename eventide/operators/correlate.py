@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import floor_div, is_finite
+from eventide.functions.columns import MINUTE_MS, floor_div, is_finite
+from eventide.functions.sequence import latest_at
 
 # Ticker symbols watched in search pages, in the order they are tried.
 WATCH_LIST = ["AAPL", "GOOGL", "MSFT", "AMZN", "TSLA", "META", "NVDA", "NFLX"]
@@ -70,6 +71,28 @@ def stock_interest(ticks: DataFrame, searches: DataFrame, width_ms: int = JOIN_W
         F.lit("USER_SEARCH_STOCK_PRICE").alias("correlation_type"))
 
 
+def search_price_moves(ticks: DataFrame, searches: DataFrame, width_ms: int = JOIN_WINDOW_MS,
+                       chunk_ms: int = MINUTE_MS) -> DataFrame:
+    """Every tagged search with its symbol's price at that time and ``width_ms`` later.
+
+    The later price is that of the last tick after the search, and null if there was none
+    in between. Each search looks up two times, so both prices come from one as-of join.
+    """
+    tagged = searches.filter(F.col("symbol").isNotNull()).select(
+        "topic_partition", "record_offset", "user_id", "symbol", F.col("timestamp").alias("search_ms"))
+    lookups = tagged.withColumn("timestamp", F.explode(F.array("search_ms", F.col("search_ms") + width_ms)))
+    found = latest_at(ticks, lookups, ["symbol"], "timestamp", ["topic_partition", "record_offset"],
+                      ["timestamp", "price"], chunk_ms, "tick")
+    at_search = F.col("timestamp") == F.col("search_ms")
+    moves = found.groupBy("topic_partition", "record_offset", "user_id", "symbol", "search_ms").agg(
+        F.max(F.when(at_search, F.col("tick.price"))).alias("price_before"),
+        F.max(F.when(~at_search & (F.col("tick.timestamp") > F.col("search_ms")), F.col("tick.price"))).alias("price_after"))
+    return moves.select(
+        "topic_partition", "record_offset", "user_id", "symbol", F.timestamp_millis("search_ms").alias("event_time"),
+        "price_before", "price_after",
+        ((F.col("price_after") - F.col("price_before")) / F.col("price_before") * 100).alias("change_percent"))
+
+
 def sensor_weather(readings: DataFrame, weather: DataFrame, sites: DataFrame,
                    min_deviation: float = 10.0, width_ms: int = JOIN_WINDOW_MS) -> DataFrame:
     """Temperature readings paired with their site's station readings within ``width_ms``

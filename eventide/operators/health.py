@@ -335,3 +335,46 @@ def alert_digest(alerts: list[tuple[str, DataFrame, str, str]]) -> DataFrame:
     return rows.groupBy(F.window("t", "1 hour").start.alias("hour_start"), "alert_type").agg(
         F.count("*").alias("alerts"), F.count_distinct("subject").alias("subjects")).select(
         "hour_start", "alert_type", F.col("alerts").cast("bigint"), F.col("subjects").cast("bigint"))
+
+
+def alert_incidents(alerts: list[tuple[str, DataFrame, str, str]], quiet_ms: int = 300_000,
+                    chunk_ms: int = 60_000) -> DataFrame:
+    """Alerts of one type and subject folded into incidents, which end when nothing comes for ``quiet_ms``.
+
+    Alerts are first counted by time and cut into runs per (subject, time chunk); the runs are then
+    stitched, so a subject that alerts all the time is spread over its chunks.
+    """
+    subject = ["alert_type", "subject"]
+    times = with_chunk(_union([rows.select(
+        F.lit(kind).alias("alert_type"), F.col(name).alias("subject"), F.unix_micros(time).alias("us"))
+        for kind, rows, name, time in alerts]).groupBy(*subject, "us").agg(F.count("*").alias("alerts")), "us", chunk_ms * 1000)
+
+    def numbered(rows: DataFrame, part: list[str], order: str, end: str, name: str) -> DataFrame:
+        along = Window.partitionBy(*part).orderBy(order)
+        starts = F.coalesce(F.col(order) - F.lag(end).over(along) > quiet_ms * 1000, F.lit(True))
+        return rows.withColumn("starts", starts.cast("int")).withColumn(name, F.sum("starts").over(along))
+
+    merged = [F.min("first").alias("first"), F.max("last").alias("last"), F.sum("alerts").alias("alerts")]
+    runs = numbered(times, [*subject, "chunk"], "us", "us", "run").withColumns(
+        {"first": F.col("us"), "last": F.col("us")}).groupBy(*subject, "chunk", "run").agg(*merged)
+    return numbered(runs, subject, "first", "last", "incident").groupBy(*subject, "incident").agg(*merged).select(
+        *subject, F.timestamp_micros("first").alias("incident_start"), F.timestamp_micros("last").alias("incident_end"), "alerts")
+
+
+def delivery_audit(receipts: DataFrame, feeds: dict[str, DataFrame]) -> DataFrame:
+    """Positions at which acknowledged sends and landed records do not pair one to one.
+
+    Copies of a record are one record. Receipts without a position are left out, so what
+    they confirmed counts as unconfirmed.
+    """
+    sent = receipts.filter("topic_partition IS NOT NULL AND record_offset IS NOT NULL").select(
+        *RECORD_NAME, F.lit(1).alias("receipt"), "acked_at")
+    landed = _union([feeds[name].select(*RECORD_NAME, F.lit(0).alias("receipt"), "ingest_time") for name in FEEDS])
+    # One shuffle of both sides: a position's receipts and landed copies are summed up together.
+    positions = sent.unionByName(landed, allowMissingColumns=True).groupBy(*RECORD_NAME).agg(
+        F.sum("receipt").alias("receipts"), F.min("acked_at").alias("first_acked_at"),
+        F.min("ingest_time").alias("ingest_time"), F.min("receipt").alias("never_landed"))
+    status = (F.when(F.col("never_landed") == 1, "NOT_LANDED").when(F.col("receipts") == 0, "NO_RECEIPT")
+              .when(F.col("receipts") > 1, "SEVERAL_RECEIPTS"))
+    return positions.withColumn("status", status).filter("status IS NOT NULL").select(
+        *RECORD_NAME, "status", "receipts", "first_acked_at", "ingest_time")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, order_key
-from eventide.functions.sequence import with_chunk
+from eventide.functions.sequence import previous_row, running_total_before, with_chunk
 from eventide.operators.rules import CONVERSION_TYPES
 
 SESSION_GAP_MS = 30 * MINUTE_MS
@@ -78,6 +78,28 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = MI
     )
 
 
+def gap_profile(events: DataFrame, session_gap_ms: int = SESSION_GAP_MS, chunk_ms: int = MINUTE_MS,
+                block_ms: int = MINUTE_MS) -> DataFrame:
+    """Exact percentiles of the pauses between the events of a session id, per user who ended them.
+
+    Gaps are counted by length, and the counts are summed up in order of length: first
+    within blocks of similar lengths, then over the blocks. So a user with any number of
+    gaps is spread over their blocks, and no list of gaps is made.
+    """
+    rows = with_chunk(events.select("session_id", "user_id", *EVENT_ORDER), "timestamp", chunk_ms)
+    gaps = previous_row(rows, ["session_id"], EVENT_ORDER, ["timestamp"]).filter("previous IS NOT NULL").select(
+        "user_id", (F.col("timestamp") - F.col("previous.timestamp")).alias("gap_ms"))
+    counts = with_chunk(gaps.groupBy("user_id", "gap_ms").agg(F.count("*").alias("gaps")), "gap_ms", block_ms, "block")
+    lengths = counts.withColumn("up_to_here", F.sum("gaps").over(Window.partitionBy("user_id", "block").orderBy("gap_ms")))
+    ranked = running_total_before(lengths, ["user_id"], "gaps", "block").withColumn(
+        "rank", F.col("up_to_here") + F.col("before_block"))
+    share = lambda percent: F.min(F.when(100 * F.col("rank") >= percent * F.col("all"), F.col("gap_ms")))
+    return ranked.groupBy("user_id").agg(
+        F.sum("gaps").alias("gaps"), share(50).alias("median_gap_ms"), share(95).alias("p95_gap_ms"),
+        share(99).alias("p99_gap_ms"), F.max("gap_ms").alias("max_gap_ms"),
+        F.coalesce(F.sum(F.when(F.col("gap_ms") > session_gap_ms, F.col("gaps"))), F.lit(0)).cast("bigint").alias("session_breaks"))
+
+
 def is_complete_journey(min_events: int = 5) -> Column:
     """A session is a complete journey when it converted or holds more than ``min_events``."""
     return F.col("is_converted") | (F.col("total_events") > min_events)

@@ -166,6 +166,11 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.funnels(distinct_events(spark, tables_dir, F.col("event_type").isin(rules.CONVERSION_TYPES))).drop("purchase_time")
 
 
+def session_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each client pauses inside its session ids."""
+    return users.gap_profile(distinct_events(spark, tables_dir))
+
+
 def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and estimated distinct users per hour."""
     return users.active_users(distinct_events(spark, tables_dir))
@@ -223,6 +228,11 @@ def symbol_interest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlate.symbol_interest_summary(*_ticks_and_searches(spark, tables_dir))
 
 
+def search_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each watched symbol's price when it was searched for, and two minutes later."""
+    return correlate.search_price_moves(*_ticks_and_searches(spark, tables_dir))
+
+
 def _sensor_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlate.sensor_weather(
         distinct_readings(spark, tables_dir, (F.col("sensor_type") == "temperature") & is_finite("value")),
@@ -287,20 +297,34 @@ def delivery_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           feed_tables(spark, tables_dir))
 
 
-def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hourly alert counts across every alert the analytics raise."""
+def _alerts(spark: SparkSession, tables_dir: str) -> list[tuple[str, DataFrame, str, str]]:
+    """Every alert that the analytics raise, with the columns of its subject and its time."""
     ticks = valid_tick_rows(spark, tables_dir)
     finite = finite_sensor_readings(read_table(spark, tables_dir, "sensor_readings"))
-    anomalies = sensors.anomalies(finite)
-    return health.alert_digest([
+    return [
         ("MOVING_AVERAGE_CHANGE", market.moving_average_alerts(ticks), "symbol", "event_time"),
         ("VOLUME_SURGE", market.volume_surges(ticks), "symbol", "event_time"),
         ("HIGH_VOLATILITY", market.volatility_alerts(ticks), "symbol", "event_time"),
-        ("SENSOR_ANOMALY", anomalies, "sensor_key", "event_time"),
+        ("SENSOR_ANOMALY", sensors.anomalies(finite), "sensor_key", "event_time"),
         ("SENSOR_MAINTENANCE", sensors.maintenance(distinct_readings(spark, tables_dir)), "sensor_id",
          "last_seen"),
         ("WEATHER_SENSOR_CORRELATION", _sensor_weather(spark, tables_dir), "sensor_id", "event_time"),
-    ])
+    ]
+
+
+def alert_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly alert counts across every alert the analytics raise."""
+    return health.alert_digest(_alerts(spark, tables_dir))
+
+
+def alert_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated alerts about one symbol or sensor as incidents, ended by five quiet minutes."""
+    return health.alert_incidents(_alerts(spark, tables_dir))
+
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Acknowledged sends that never landed, landed records without a receipt, and those with several."""
+    return health.delivery_audit(read_table(spark, tables_dir, "send_receipts"), feed_tables(spark, tables_dir))
 
 
 def sustained_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

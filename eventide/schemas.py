@@ -99,6 +99,15 @@ SEND_ATTEMPTS = T.StructType([
     T.StructField("acked_at", T.TimestampType()),
 ])
 
+SEND_RECEIPTS = T.StructType([
+    T.StructField("receipt_id", T.LongType()),
+    T.StructField("producer_instance", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("topic_partition", T.IntegerType()),
+    T.StructField("record_offset", T.LongType()),
+    T.StructField("acked_at", T.TimestampType()),
+])
+
 SITE_STATIONS = T.StructType([
     T.StructField("location", T.StringType()),
     T.StructField("site_kind", T.StringType()),
@@ -114,6 +123,7 @@ TABLE_SCHEMAS = {
     "weather_readings": WEATHER_READINGS,
     "raw_records": RAW_RECORDS,
     "send_attempts": SEND_ATTEMPTS,
+    "send_receipts": SEND_RECEIPTS,
     "site_stations": SITE_STATIONS,
 }
 

@@ -11,7 +11,7 @@ import pytest
 from eventide.session import build_session
 
 FEED_TABLES = ["stock_ticks", "user_events", "sensor_readings", "weather_readings",
-               "raw_records", "send_attempts", "site_stations"]
+               "raw_records", "send_attempts", "send_receipts", "site_stations"]
 
 
 def data_dir(scale: str) -> str:
