@@ -17,8 +17,9 @@ def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop lines that an earlier line repeats up to one word; no document goes."""
-    return lines.remove_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Drop lines that an earlier line repeats up to one word, and documents of which nothing but such lines was there."""
+    left = lines.remove_repeated_lines(docs).where(F.col("text").rlike(r"[^ \x09-\x0D]"))
+    return left.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
