@@ -64,25 +64,31 @@ def words(data: np.ndarray, bounds: np.ndarray, kind: np.ndarray) -> tuple[np.nd
 
 
 class Powers:
-    """Powers of an odd factor modulo 2^64 and of its inverse, grown when a longer text comes."""
+    """Powers of a factor modulo a prime and of its inverse, grown when a longer text comes."""
 
-    def __init__(self) -> None:
-        self.up = self.down = np.empty(0, np.uint64)
+    def __init__(self, prime: int) -> None:
+        self.prime = np.uint64(prime)
+        self.up = self.down = np.empty(0, np.uint32)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
-            size = max(n, SLICE_BYTES + 1)
-            self.up, self.down = (self._table(f, size) for f in (_FACTOR, pow(_FACTOR, -1, 1 << 64)))
+            size, prime = max(n, SLICE_BYTES + 1), int(self.prime)
+            self.up, self.down = (self._table(f, size) for f in (_FACTOR % prime, pow(_FACTOR, -1, prime)))
         return self.up, self.down
 
-    @staticmethod
-    def _table(factor: int, size: int) -> np.ndarray:
-        table = np.full(size, factor, dtype=np.uint64)
-        table[0] = 1
-        return np.multiply.accumulate(table)
+    def _table(self, factor: int, size: int) -> np.ndarray:
+        table = np.ones(size, dtype=np.uint32)
+        known = 1
+        while known < size:
+            more = min(known, size - known)
+            step = np.uint64(pow(factor, known, int(self.prime)))
+            table[known:known + more] = table[:more] * step % self.prime
+            known += more
+        return table
 
 
-_POWERS = Powers()
+# Together they leave 62 bits. Modulo a power of two, different texts with equal hashes would be easy to write.
+_FIELDS = Powers((1 << 31) - 1), Powers((1 << 31) - 19)
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -93,17 +99,25 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def prefix_hashes(data: np.ndarray) -> np.ndarray:
-    """Running polynomial sums, from which ``span_hashes`` takes the hash of any span."""
-    up, _ = _POWERS.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=sums[1:])
+    """Running polynomial sums modulo two primes, from which ``span_hashes`` takes the hash of any span."""
+    sums = np.zeros((len(_FIELDS), len(data) + 1), dtype=np.uint64)
+    # Sums of bytes times powers stay below 2^63 up to this length.
+    small = data.dtype == np.uint8 and len(data) < 1 << 23
+    for field, total in zip(_FIELDS, sums):
+        up, _ = field.upto(len(data) + 1)
+        terms = (data.astype(np.uint64) if small else data % field.prime) + np.uint64(1)
+        terms *= up[:len(data)]
+        np.cumsum(terms if small else terms % field.prime, out=total[1:])
     return sums
 
 
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the bytes from each start to its end; equal bytes have equal hashes anywhere."""
-    _, down = _POWERS.upto(len(sums))
-    return mixed((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
+    """64-bit hashes of the values from each start to its end; equal values have equal hashes anywhere."""
+    found = np.zeros(len(starts), dtype=np.uint64)
+    for field, total in zip(_FIELDS, sums):
+        _, down = field.upto(sums.shape[1])
+        found = (found << np.uint64(31)) + (total[ends] - total[starts]) % field.prime * down[starts] % field.prime
+    return mixed(found)
 
 
 def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -21,6 +21,8 @@ def fresh(frame: DataFrame, stem: str) -> str:
 
 def _reread(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
+    # Spark removes the shuffle files behind the table once the driver's collector finds that no plan needs them.
+    frame.sparkSession._jvm.System.gc()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

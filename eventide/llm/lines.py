@@ -16,10 +16,12 @@ Everything is DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.frames import cut_lineage, fresh
+from eventide.llm.frames import brief_tables, cut_lineage, fresh
 
 #: In shorter lines one word is no small change; only their exact repeats go.
 MIN_WORDS = 6
@@ -46,7 +48,7 @@ def _variants(words: Column) -> Column:
             F.slice(words, F.lit(1), F.greatest(gap - 1, F.lit(0))), F.slice(words, gap + 1, F.size(words))))).alias("variant")))
 
 
-def _edited(texts: DataFrame, lines: DataFrame, first: DataFrame) -> DataFrame:
+def _edited(texts: DataFrame, lines: DataFrame, first: DataFrame, brief: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Contents of lines that lie one edit from the earliest place of a different line."""
     halves = lines.select("content", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
@@ -54,11 +56,11 @@ def _edited(texts: DataFrame, lines: DataFrame, first: DataFrame) -> DataFrame:
     wanted = first.join(near, "content", "left_semi").groupBy(F.col("first.row").alias("row")).agg(
         F.array_sort(F.collect_list("first.line")).alias("wanted"))
     words = F.transform("wanted", lambda line: line_words(F.get(F.col("split"), line)))
-    variants = cut_lineage(texts.distinct().join(wanted, "row").withColumn("split", F.split("text", "\n")).select(
+    variants = brief(texts.join(wanted, "row").withColumn("split", F.split("text", "\n")).select(
         F.explode(words).alias("words")).select(
         F.xxhash64("words").alias("content"), F.explode(_variants(F.col("words"))).alias("v")).select("content", "v.*"))
     common = variants.groupBy("variant").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
-    placed = cut_lineage(variants.join(common, "variant", "left_semi").join(first, "content"))
+    placed = brief(variants.join(common, "variant", "left_semi").join(first, "content"))
     same_gap = placed.groupBy("variant", "gap").agg(F.min("first").alias("earliest"))
     longer = placed.where("gap > 0").groupBy("variant").agg(F.min("first").alias("earliest"))
     whole = placed.where("gap = 0").select("variant", F.col("first").alias("earliest"))
@@ -84,17 +86,18 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     keyed = documents.withColumn(row, F.xxhash64(key, text))
     texts = keyed.select(F.col(row).alias("row"), F.col(text).alias("text"))
     split = keyed.select(F.col(key).alias("key"), F.col(row).alias("row"), F.posexplode(F.split(text, "\n")).alias("line", "body"))
-    lines = cut_lineage(split.withColumn("words", line_words(F.col("body"))).select(
-        "key", "row", "line", F.when(F.size("words") > 0, F.xxhash64("words")).alias("content"),
-        F.when(F.size("words") >= MIN_WORDS, _half_keys(F.col("words"))).alias("halves")))
-    first = cut_lineage(lines.where("content IS NOT NULL").groupBy("content").agg(
-        F.min(F.struct("key", "row", "line")).alias("first")))
-    edited = _edited(texts, lines, first).withColumn("edited", F.lit(True))
-    judged = lines.drop("halves").join(first.join(edited, "content", "left"), "content", "left")
-    repeated = F.col("edited").isNotNull() | ~F.col("first").eqNullSafe(F.struct("key", "row", "line"))
-    flags = judged.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(
-        "line", (F.col("content").isNotNull() & repeated).alias("gone")))).alias("flags")).where(
-        F.exists("flags", lambda flag: flag.gone))
+    with brief_tables(documents.sparkSession) as brief:
+        lines = brief(split.withColumn("words", line_words(F.col("body"))).select(
+            "key", "row", "line", F.when(F.size("words") > 0, F.xxhash64("words")).alias("content"),
+            F.when(F.size("words") >= MIN_WORDS, _half_keys(F.col("words"))).alias("halves")))
+        first = brief(lines.where("content IS NOT NULL").groupBy("content").agg(
+            F.min(F.struct("key", "row", "line")).alias("first")))
+        edited = brief(_edited(texts, lines, first, brief)).withColumn("edited", F.lit(True))
+        judged = lines.drop("halves").join(first.join(edited, "content", "left"), "content", "left")
+        repeated = F.col("edited").isNotNull() | ~F.col("first").eqNullSafe(F.struct("key", "row", "line"))
+        flags = cut_lineage(judged.groupBy("row").agg(F.array_sort(F.collect_set(F.struct(
+            "line", (F.col("content").isNotNull() & repeated).alias("gone")))).alias("flags")).where(
+            F.exists("flags", lambda flag: flag.gone)))
     joined = keyed.join(flags.select(F.col("row").alias(row), F.col("flags").alias(edits)), row, "left")
     kept = F.filter(F.zip_with(F.split(text, "\n"), edits, lambda line, flag: F.when(~flag.gone, line)),
                     lambda line: line.isNotNull())

@@ -41,6 +41,8 @@ LEAST_BITS = 512
 COMMON_SHINGLES = 100_000
 COMMON_SHARE = 0.005
 TILES_PER_PARTITION = 8
+#: Shingles that are sorted at a time when arrays are intersected, unless one pair has more.
+VALUES_AT_ONCE = 1 << 20
 
 SKETCH = "struct<n: bigint, set: bigint, first: bigint, second: bigint, bits: array<bigint>>"
 
@@ -147,13 +149,20 @@ def _arrays(common: Broadcast) -> Callable[[Column], Column]:
 
 
 def shared_values(left: pa.Array, right: pa.Array) -> pa.Array:
-    """How many values two sorted arrays without repeats have in common."""
-    pair = np.concatenate([np.repeat(np.arange(len(side)), side.value_lengths().to_numpy()) for side in (left, right)])
-    value = np.concatenate([side.flatten().to_numpy() for side in (left, right)])
-    order = np.lexsort((value, pair))
-    value, pair = value[order], pair[order]
-    same = (value[1:] == value[:-1]) & (pair[1:] == pair[:-1])
-    return pa.array(np.bincount(pair[1:][same], minlength=len(left)), pa.int64())
+    """How many values two sorted arrays without repeats have in common; pairs are worked off in slices of bounded length."""
+    lengths = [side.value_lengths().to_numpy() for side in (left, right)]
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths[0] + lengths[1]) // VALUES_AT_ONCE, prepend=0))
+    bounds = np.unique(np.concatenate([[0], cuts, [len(left)]]))
+    counts = [np.empty(0, np.int64)]
+    for first, last in zip(bounds, bounds[1:]):
+        sides = [side.slice(first, last - first) for side in (left, right)]
+        value = np.concatenate([side.flatten().to_numpy() for side in sides])
+        pair = np.concatenate([np.repeat(np.arange(last - first, dtype=np.int32), n[first:last]) for n in lengths])
+        order = np.lexsort((value, pair))
+        value, pair = value[order], pair[order]
+        same = (value[1:] == value[:-1]) & (pair[1:] == pair[:-1])
+        counts.append(np.bincount(pair[1:][same], minlength=last - first))
+    return pa.array(np.concatenate(counts), pa.int64())
 
 
 class Bitmaps:

@@ -1,19 +1,20 @@
-"""Removal of repeated passages by grouping text windows on their hashes.
+"""Removal of repeated passages by a depth-limited radix sort of text windows.
 
 A passage is repeated if a window of ``WINDOW`` bytes starts in more than one
-place of the corpus. Windows are told apart by ever closer hashes, and groups of
-one drop out after each pass:
-
-1. The digit of a window is the smallest hash among the half-window strings that it
-   holds. Neighbouring windows share it, so a run of them is one
-   row, about one for every hundred bytes.
-2. Within a digit, runs are told apart by the bytes that they cover. Runs that
-   agree in all of them are repeated as a whole.
-3. Only windows of runs that share a digit and differ, which lie at the edges of
-   repeated passages, are compared one by one, by all their bytes.
+place of the corpus. Windows are ordered by ever longer parts of their bytes, and
+groups of one drop out after each pass, so what is left in the end are exactly the
+repeated windows:
+
+1. The first digit of a window is the half-window string in it with the smallest
+   hash. Neighbouring windows share it, so a run of them is one row, about one for
+   every hundred bytes. A corpus-wide order by leading bytes would need a row for each byte.
+2. Runs that agree in all their bytes are repeated as a whole. Other runs that share a
+   digit lie at the edges of repeated passages. They are cut into pieces at fixed distances
+   from the digit, whose next digit is what all windows of a full piece have in common.
+3. Only windows of pieces that share this digit too, and differ, are compared one by one.
 
 Every pass is a grouped count, so a passage that very many documents share is
-summed up before it is shuffled. Strings are compared by 64-bit hashes.
+summed up before it is shuffled. Strings are compared by two hashes of 62 bits.
 """
 
 from __future__ import annotations
@@ -26,12 +27,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.arrays import prefix_hashes, ragged, slices, span_hashes
-from eventide.llm.frames import cut_lineage, fresh
+from eventide.llm.frames import brief_tables, cut_lineage, fresh
 
 WINDOW = 400
 RUNS_AT_ONCE = 4096
-RUN = "array<struct<start: bigint, windows: bigint, digit: bigint, bytes: bigint, inner: boolean>>"
-PLACED = "array<struct<start: bigint, hash: bigint>>"
+#: Windows in a piece of a run; close to the root of their number in a run, which gives the fewest rows.
+PIECE = 16
+RUN = "array<struct<start: bigint, windows: bigint, digit: bigint, bytes: bigint, anchor: bigint, inner: boolean>>"
+PIECES = "array<struct<start: bigint, digit: bigint, bytes: bigint, windows: array<bigint>>>"
+PIECE_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("digit", pa.int64()), ("bytes", pa.int64()),
+                                 ("windows", pa.list_(pa.int64()))]))
 KEPT = "struct<kept: binary, removed: array<struct<start: bigint, length: bigint>>>"
 
 
@@ -51,11 +56,11 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_runs(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
-    """Runs of window starts with one first digit: row, start in it, windows, digit, hash of all bytes, and
-    whether the digit's string occurs twice in them, so that windows of the run can equal each other."""
+    """Runs of window starts with one first digit: row, start in it, windows, digit, hash of all bytes, where
+    the digit's string starts, and whether it occurs twice in them, so that windows of the run can equal each other."""
     none = np.empty(0, np.int64)
     if len(data) < window:
-        return none, none, none, none, none, none.astype(bool)
+        return none, none, none, none, none, none, none.astype(bool)
     half, n = window // 2, len(data)
     width = window - half + 1
     sums = prefix_hashes(data)
@@ -73,17 +78,17 @@ def window_runs(data: np.ndarray, bounds: np.ndarray, window: int) -> tuple[np.n
     cuts = np.flatnonzero(new)
     kept = inside[cuts[:-1]]
     start, end = cuts[:-1][kept], cuts[1:][kept]
-    twice = np.zeros(len(start), dtype=bool)
+    twice, anchor = np.zeros(len(start), dtype=bool), np.zeros(len(start), dtype=np.int64)
     for i in range(0, len(start), RUNS_AT_ONCE):
         some = slice(i, i + RUNS_AT_ONCE)
         digit = digits[start[some], None]
         first = start[some] + (strings[start[some, None] + np.arange(width)] == digit).argmax(axis=1)
         last = end[some] - 1 + width - 1 - (
             strings[end[some, None] - 1 + np.arange(width)[::-1]] == digit).argmax(axis=1)
-        twice[some] = first != last
+        twice[some], anchor[some] = first != last, first
     row = np.searchsorted(bounds, start, side="right") - 1
     return (row, start - bounds[row], end - start, digits[start].view(np.int64),
-            span_hashes(sums, start, end + window - 1).view(np.int64), twice)
+            span_hashes(sums, start, end + window - 1).view(np.int64), anchor - bounds[row], twice)
 
 
 def _runs(window: int) -> Callable[..., Column]:
@@ -94,30 +99,53 @@ def _runs(window: int) -> Callable[..., Column]:
             row, *rest = window_runs(data, bounds, window)
             sizes.append(np.bincount(row, minlength=len(bounds) - 1))
             parts.append(rest)
-        names = "start", "windows", "digit", "bytes", "inner"
+        names = "start", "windows", "digit", "bytes", "anchor", "inner"
         return _lists(sizes, **{name: [p[i] for p in parts] for i, name in enumerate(names)})
 
     return runs.asNondeterministic()
 
 
-def _windows(window: int) -> Callable[..., Column]:
-    @F.arrow_udf(PLACED)
-    def windows(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-        sizes, starts, hashes, done = [], [], [], 0
+def run_pieces(data: np.ndarray, run: np.ndarray, start: np.ndarray, anchor: np.ndarray, width: np.ndarray,
+               window: int) -> tuple[np.ndarray, ...]:
+    """Pieces of runs, from each window's run, start, anchor and piece width: first window, digit, hash of all bytes;
+    and the hash of each window."""
+    if not len(start):
+        return start, start, start, start
+    piece = (anchor - start) // width
+    first = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (run[1:] != run[:-1])]))
+    last = np.append(first[1:], len(start)) - 1
+    sums = prefix_hashes(data)
+    # What the windows of a full piece share, of which this one may be a part.
+    shared = anchor[first] - piece[first] * width[first]
+    digit = span_hashes(sums, shared, shared - width[first] + 1 + window)
+    return (first, digit.view(np.int64), span_hashes(sums, start[first], start[last] + window).view(np.int64),
+            span_hashes(sums, start, start + window).view(np.int64))
+
+
+def _pieces(window: int, width: int) -> Callable[..., Column]:
+    @F.arrow_udf(PIECES)
+    def pieces(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+        out, done = [pa.array([], PIECE_TYPE)], 0
         for data, bounds in slices(texts):
             part = wanted.slice(done, len(bounds) - 1)
             done += len(bounds) - 1
             runs, counts = part.flatten(), part.value_lengths().to_numpy()
-            first, length = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(2))
+            first, length, anchor = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(3))
+            inner = runs.field(3).to_numpy(zero_copy_only=False).astype(bool)
             row = np.repeat(np.arange(len(counts)), counts)
-            start = ragged(first, length)
-            at = start + np.repeat(bounds[row], length)
-            sizes.append(np.bincount(np.repeat(row, length), minlength=len(counts)))
-            starts.append(start)
-            hashes.append(span_hashes(prefix_hashes(data), at, at + window).view(np.int64))
-        return _lists(sizes, start=starts, hash=hashes)
+            spread = lambda values: np.repeat(values, length)
+            start = ragged(first + bounds[row], length)
+            begins, digit, whole, single = run_pieces(data, spread(np.arange(len(row))), start, spread(anchor + bounds[row]),
+                                                      spread(np.where(inner, 1, width)), window)
+            owner = spread(row)[begins]
+            windows = pa.ListArray.from_arrays(pa.array(np.append(begins, len(start)).astype(np.int32)), pa.array(single))
+            found = pa.StructArray.from_arrays([
+                pa.array(start[begins] - bounds[owner]), pa.array(digit), pa.array(whole), windows], fields=list(PIECE_TYPE.value_type))
+            ends = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(counts)))]).astype(np.int32)
+            out.append(pa.ListArray.from_arrays(pa.array(ends), found).cast(PIECE_TYPE))
+        return pa.concat_arrays(out)
 
-    return windows.asNondeterministic()
+    return pieces.asNondeterministic()
 
 
 def _cut(window: int) -> Callable[..., Column]:
@@ -151,6 +179,30 @@ def _cut(window: int) -> Callable[..., Column]:
     return cut.asNondeterministic()
 
 
+def _repeated(texts: DataFrame, window: int, brief: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Where repeated windows start: ``row``, ``start`` and how many follow each other."""
+    runs = brief(texts.select("row", F.explode(_runs(window)(F.col("text"))).alias("run")).select("row", "run.*"))
+    contents = brief(runs.groupBy("digit", "bytes").agg(
+        F.count("*").alias("copies"), F.max("inner").alias("inner"),
+        F.min(F.struct("row", "start", "windows", "anchor")).alias("first")))
+    shared = contents.groupBy("digit").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).where("n > 1 OR inner")
+    whole = runs.join(contents.where("copies > 1"), ["digit", "bytes"], "left_semi").select("row", "start", "windows")
+    # One run of each content stands for all its copies. Where a digit can stand twice in a window, pieces are single windows.
+    edges = contents.select("digit", "first").join(shared, "digit").groupBy("first.row").agg(
+        F.collect_list(F.struct("first.start", "first.windows", "first.anchor", "inner")).alias("wanted"))
+    pieces = brief(texts.join(edges, "row").select("row", F.explode(
+        _pieces(window, PIECE)(F.col("text"), F.col("wanted"))).alias("piece")).select("row", "piece.*"))
+    contents = brief(pieces.groupBy("digit", "bytes").agg(F.count("*").alias("copies")))
+    equal = pieces.join(contents.where("copies > 1"), ["digit", "bytes"], "left_semi").select(
+        "row", "start", F.size("windows").cast("long").alias("windows"))
+    differ = contents.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1")
+    single = brief(pieces.join(differ, "digit", "left_semi").select(
+        "row", "start", "digit", F.posexplode("windows").alias("place", "hash")))
+    again = single.groupBy("digit", "hash").agg(F.count("*").alias("n")).where("n > 1")
+    return whole.unionByName(equal).unionByName(single.join(again, ["digit", "hash"], "left_semi").select(
+        "row", (F.col("start") + F.col("place")).alias("start"), F.lit(1).cast("long").alias("windows")))
+
+
 def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id", repeats: str = "repeats",
                    window: int = WINDOW) -> DataFrame:
     """Every document with the bytes that are left of it and the spans removed from it in ``repeats``.
@@ -162,25 +214,14 @@ def remove_repeats(documents: DataFrame, text: str = "text", key: str = "doc_id"
     other. What is left can end inside a character, so it is binary. A column named
     like ``repeats`` is replaced, others pass through.
     """
-    row = fresh(documents, "row")
+    row, spans = fresh(documents, "row"), fresh(documents, "spans")
     placed = documents.withColumn(row, F.xxhash64(key, text))
     texts = placed.select(F.col(row).alias("row"), F.col(text).alias("text"))
-    runs = cut_lineage(texts.select("row", F.explode(_runs(window)(F.col("text"))).alias("run")).select("row", "run.*"))
-    contents = runs.groupBy("digit", "bytes").agg(
-        F.count("*").alias("copies"), F.max("inner").alias("inner"), F.min(F.struct("row", "start", "windows")).alias("first"))
-    contents = cut_lineage(contents)
-    shared = contents.groupBy("digit").agg(F.count("*").alias("n"), F.max("inner").alias("inner")).where("n > 1 OR inner")
-    whole = runs.join(contents.where("copies > 1"), ["digit", "bytes"], "left_semi").select("row", "start", "windows")
-    # One run of each content stands for all its copies.
-    edges = contents.join(shared, "digit", "left_semi").select("first.*").groupBy("row").agg(
-        F.collect_list(F.struct("start", "windows")).alias("wanted"))
-    single = cut_lineage(texts.join(edges, "row").select("row", F.explode(
-        _windows(window)(F.col("text"), F.col("wanted"))).alias("place")).select("row", "place.*"))
-    again = single.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-    found = whole.unionByName(single.join(again, "hash", "left_semi").select("row", "start", F.lit(1).cast("long").alias("windows")))
-    spans = found.groupBy("row").agg(F.collect_list(F.struct("start", "windows")).alias("spans_"))
-    return placed.join(spans.withColumnRenamed("row", row), row, "left").withColumn(
-        repeats, _cut(window)(F.col(text), F.col("spans_"))).drop(row, "spans_")
+    with brief_tables(documents.sparkSession) as brief:
+        found = cut_lineage(_repeated(texts, window, brief).groupBy("row").agg(
+            F.collect_list(F.struct("start", "windows")).alias("spans")))
+    return placed.join(found.select(F.col("row").alias(row), F.col("spans").alias(spans)), row, "left").withColumn(
+        repeats, _cut(window)(F.col(text), F.col(spans))).drop(row, spans)
 
 
 def repeat_report(spark: SparkSession, tables_dir: str) -> DataFrame:

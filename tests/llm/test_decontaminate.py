@@ -82,3 +82,13 @@ def test_report(spark, tables_odd):
         row = rows[doc.doc_id]
         assert (row.n_words, row.n_hit, row.n_items) == (n, hit, len(ids))
         assert row.items_sha256 == hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
+
+def test_words_made_to_collide(spark):
+    """Two different words whose polynomial hashes agree modulo any power of two, for every odd factor."""
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    a, b = ("".join("ab"[bit ^ side] for bit in bits) for side in (0, 1))
+    frame = lambda rows, schema: spark.createDataFrame(rows, schema)
+    found = decontaminate.find_passages(frame([(1, a), (2, b)], "doc_id int, text string"),
+                                        frame([("item", a)], "item_id string, text string")).collect()
+    assert {r.doc_id for r in found if r.contamination.matches} == {1}
