@@ -20,9 +20,11 @@ def fresh(frame: DataFrame, stem: str) -> str:
 
 
 def _reread(frame: DataFrame, path: str) -> DataFrame:
+    # Spark removes the shuffle files of finished steps once the driver's collector finds that no plan needs them.
+    collect = frame.sparkSession._jvm.System.gc
+    collect()
     frame.write.parquet(path)
-    # Spark removes the shuffle files behind the table once the driver's collector finds that no plan needs them.
-    frame.sparkSession._jvm.System.gc()
+    collect()
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

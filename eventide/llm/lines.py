@@ -32,6 +32,11 @@ def line_words(line: Column) -> Column:
     return F.array_remove(F.split(F.lower(line), r"[ \x09-\x0D]+"), "")
 
 
+def word_hashes(line: Column) -> Column:
+    """A hash of each word of a line; all further hashes are made of these."""
+    return F.transform(line_words(line), lambda word: F.xxhash64(word))
+
+
 def _half_keys(words: Column) -> Column:
     """Hashes of the first and last halves, for a line's own length and for one word less."""
     n = F.size(words)
@@ -55,9 +60,8 @@ def _edited(texts: DataFrame, lines: DataFrame, first: DataFrame, brief: Callabl
     near = halves.join(shared, "half", "left_semi").select("content").distinct()
     wanted = first.join(near, "content", "left_semi").groupBy(F.col("first.row").alias("row")).agg(
         F.array_sort(F.collect_list("first.line")).alias("wanted"))
-    words = F.transform("wanted", lambda line: line_words(F.get(F.col("split"), line)))
-    variants = brief(texts.join(wanted, "row").withColumn("split", F.split("text", "\n")).select(
-        F.explode(words).alias("words")).select(
+    kept = texts.join(wanted, "row").select("wanted", F.posexplode(F.split("text", "\n")).alias("line", "body"))
+    variants = brief(kept.where(F.array_contains("wanted", F.col("line"))).select(word_hashes(F.col("body")).alias("words")).select(
         F.xxhash64("words").alias("content"), F.explode(_variants(F.col("words"))).alias("v")).select("content", "v.*"))
     common = variants.groupBy("variant").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
     placed = brief(variants.join(common, "variant", "left_semi").join(first, "content"))
@@ -87,7 +91,7 @@ def remove_repeated_lines(documents: DataFrame, text: str = "text", key: str = "
     texts = keyed.select(F.col(row).alias("row"), F.col(text).alias("text"))
     split = keyed.select(F.col(key).alias("key"), F.col(row).alias("row"), F.posexplode(F.split(text, "\n")).alias("line", "body"))
     with brief_tables(documents.sparkSession) as brief:
-        lines = brief(split.withColumn("words", line_words(F.col("body"))).select(
+        lines = brief(split.withColumn("words", word_hashes(F.col("body"))).select(
             "key", "row", "line", F.when(F.size("words") > 0, F.xxhash64("words")).alias("content"),
             F.when(F.size("words") >= MIN_WORDS, _half_keys(F.col("words"))).alias("halves")))
         first = brief(lines.where("content IS NOT NULL").groupBy("content").agg(

@@ -31,29 +31,28 @@ def plan_shards(rows: DataFrame, order: list[str], size: str = "size", shards: i
     the mean by one row's size at most, and a row above that size can leave a
     neighbouring shard empty. ``rows`` should be narrow: keys and sizes, not texts.
     """
+    own = [c for c in rows.columns if c not in ("shard", "slot")]
     key = [F.col(c) for c in order]
-    placed = cut_lineage(rows.drop("shard", "slot").repartitionByRange(*key, size).sortWithinPartitions(*key, size)
-                         .select("*", F.monotonically_increasing_id().alias("place_")))
+    # The rows travel as one column, so that none of their names can clash with those used here.
+    placed = cut_lineage(rows.repartitionByRange(*key, size).sortWithinPartitions(*key, size).select(
+        F.struct(*own).alias("row"), F.col(size).alias("bytes"), F.monotonically_increasing_id().alias("place")))
     # The id holds the partition in its upper bits and the row's place in its lower 33.
-    placed = placed.withColumn("part_", F.shiftright("place_", 33))
-    parts = placed.groupBy("part_").agg(F.sum(size).alias("bytes_"), F.count("*").alias("rows_"))
+    placed = placed.withColumn("part", F.shiftright("place", 33))
+    parts = placed.groupBy("part").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows"))
     # One row for each partition.
-    earlier = Window.orderBy("part_").rowsBetween(Window.unboundedPreceding, -1)
-    starts = parts.select("part_", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"before_{c}")
-                                     for c in ("bytes_", "rows_")))
-    total = parts.agg(F.sum("bytes_")).scalar()
-    within = Window.partitionBy("part_").orderBy("place_").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = placed.join(F.broadcast(starts), "part_").select(
-        *(placed[c] for c in placed.columns if c not in ("part_", "place_")),
-        (F.col("before_rows_") + F.col("place_").bitwiseAND((1 << 33) - 1)).alias("rank_"),
-        (F.col("before_bytes_") + F.sum(size).over(within)).alias("through_"), total.alias("total_"))
-    middle = (2 * F.col("through_") - F.col(size)).cast("decimal(38,0)")
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("part", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in ("bytes", "rows")))
+    total = parts.agg(F.sum("bytes")).scalar()
+    within = Window.partitionBy("part").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = placed.join(F.broadcast(starts), "part").select(
+        "row", "bytes", (F.col("rows_before") + F.col("place").bitwiseAND((1 << 33) - 1)).alias("rank"),
+        (F.col("bytes_before") + F.sum("bytes").over(within)).alias("through"), total.alias("total"))
+    middle = (2 * F.col("through") - F.col("bytes")).cast("decimal(38,0)")
     cut = ranked.withColumn("shard", F.least(
-        F.lit(shards - 1), F.floor(middle * shards / (2 * F.greatest(F.col("total_"), F.lit(1)))).cast("int")))
+        F.lit(shards - 1), F.floor(middle * shards / (2 * F.greatest(F.col("total"), F.lit(1)))).cast("int")))
     # One row for each shard.
-    first = cut.groupBy("shard").agg(F.min("rank_").alias("first_"))
-    return cut.join(F.broadcast(first), "shard").withColumn("slot", F.col("rank_") - F.col("first_")).select(
-        *(c for c in rows.columns if c not in ("shard", "slot")), "shard", "slot")
+    first = cut.groupBy("shard").agg(F.min("rank").alias("first"))
+    return cut.join(F.broadcast(first), "shard").select("row.*", "shard", (F.col("rank") - F.col("first")).alias("slot"))
 
 
 def write_shards(documents: DataFrame, plan: DataFrame, key: str, path: str) -> None:

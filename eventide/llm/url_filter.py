@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide.llm.frames import fresh
+
 #: Terms that reject a page on their own, and terms that do so together.
 STRICT = ("adult", "casino", "escort", "hentai", "porn", "sex", "viagra", "xxx")
 SOFT = ("ads", "bet", "bets", "bonus", "cheap", "click", "farm", "free", "jackpot", "loan", "loans", "pills", "poker",
@@ -77,21 +79,22 @@ def judge_urls(pages: DataFrame, url: str = "url", strict: tuple[str, ...] = STR
         return pa.StructArray.from_arrays(
             [pa.array([f[i] for f in found], pa.int32()) for i in range(2)], ["strict", "soft"])
 
+    parts = fresh(pages, "url_parts")
     judged = pages.select("*", F.struct(
         host(F.col(url)).alias("host"), path(F.col(url)).alias("path"),
-        hits.asNondeterministic()(F.col(url)).alias("hits")).alias("url_parts_")).withColumns({
-            "host": F.col("url_parts_.host"), "path": F.col("url_parts_.path"),
-            "strict_terms": F.col("url_parts_.hits.strict"), "soft_terms": F.col("url_parts_.hits.soft")})
+        hits.asNondeterministic()(F.col(url)).alias("hits")).alias(parts)).withColumns({
+            "host": F.col(parts).host, "path": F.col(parts).path,
+            "strict_terms": F.col(parts).hits.strict, "soft_terms": F.col(parts).hits.soft})
     fits = F.lit(None).cast("struct<rule: string, verdict: string>")
     for site, prefix, verdict in sorted(rules, key=lambda r: len(r[0] + r[1])):
         fits = F.when(F.endswith(F.concat(F.lit("."), F.col("host")), F.lit(f".{site}"))
                       & F.startswith(F.col("path"), F.lit(prefix)),
                       F.struct(F.lit(site + prefix).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(fits)
     spam = (F.col("strict_terms") > 0) | (F.col("soft_terms") >= soft_hits)
-    return judged.withColumn("url_parts_", fits).withColumns({
-        "rule": F.col("url_parts_.rule"),
-        "verdict": F.coalesce(F.col("url_parts_.verdict"), F.when(spam, "block").otherwise("allow")),
-    }).drop("url_parts_")
+    return judged.withColumn(parts, fits).withColumns({
+        "rule": F.col(parts).rule,
+        "verdict": F.coalesce(F.col(parts).verdict, F.when(spam, "block").otherwise("allow")),
+    }).drop(parts)
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

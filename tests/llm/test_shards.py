@@ -37,3 +37,9 @@ def test_documents(spark, tables_odd, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/out").groupBy("shard").agg(F.count("*").alias("n"))
     assert {r.shard: r.n for r in written.collect()} == {
         r.shard: r["count"] for r in plan.groupBy("shard").count().collect()}
+
+
+def test_other_columns_stay(spark):
+    frame = spark.createDataFrame([(i, 1, i, i, i) for i in range(9)], "id int, size int, part int, row int, place int")
+    rows = shards.plan_shards(frame, ["id"], shards=3).collect()
+    assert sorted(tuple(r)[:5] for r in rows) == [(i, 1, i, i, i) for i in range(9)] and {r.shard for r in rows} == {0, 1, 2}

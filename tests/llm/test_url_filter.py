@@ -35,3 +35,9 @@ def test_pages(spark, tables_odd):
     for row in url_filter.page_verdicts(spark, tables_odd).join(
             spark.read.parquet(f"{tables_odd}/pages.parquet").select("page_id", "url"), "page_id").collect():
         assert (row.host, row.path, row.rule, row.verdict) == expected(row.url)
+
+
+def test_other_columns_stay(spark):
+    pages = spark.createDataFrame([("http://a.net/x", "own", "mine")], "url string, url_parts string, url_parts_ string")
+    row = url_filter.judge_urls(pages).first()
+    assert (row.url_parts, row.url_parts_, row.host, row.verdict) == ("own", "mine", "a.net", "block")
