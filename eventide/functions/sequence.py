@@ -98,3 +98,60 @@ def running_total_before(df: DataFrame, keys: list[str], value: str, chunk: str
         *keys, chunk, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias(f"before_{chunk}"),
         F.sum("_sum").over(whole).alias("all"))
     return _carried_into(df, sums, [*keys, chunk])
+
+
+def _merged(a: Column, b: Column) -> Column:
+    """Count, mean and summed squared deviation of two sets of values together."""
+    n, apart = a.n + b.n, b.mean - a.mean
+    return F.when(a.n == 0, b).when(b.n == 0, a).otherwise(F.struct(
+        n.alias("n"), (a.mean + apart * b.n / n).alias("mean"), (a.m2 + b.m2 + apart * apart * a.n * b.n / n).alias("m2")))
+
+
+def running_windows(rows: DataFrame, key: str, value: str, order: list[str], size_ms: int, slide_ms: int,
+                    block_ms: int, deviation: bool = False) -> DataFrame:
+    """Each row once for each of its hopping windows, with the window's statistics up to and including the row.
+
+    Adds ``window_ms`` (start), ``values`` (count) and ``mean``, ``previous_mean`` before the row
+    (null for the first value) and, with ``deviation``, the sample ``deviation`` (0 below two values
+    and for equal ones). Null values count in none of them.
+
+    Rows are sorted once, in blocks of time that all windows share; ``block_ms`` divides
+    ``slide_ms``. The sums of a window's earlier blocks are added from a table of blocks, whose
+    size does not depend on the number of rows. So no task holds a whole window of a busy key.
+    """
+    first = F.lit(size_ms - slide_ms)
+    blocks = with_chunk(rows, order[0], block_ms, "_block")
+    in_block = Window.partitionBy(key, "_block").orderBy(*order)
+    running = {"_n": F.count(value).over(in_block), "_total": F.sum(value).over(in_block),
+               "_previous": F.sum(value).over(in_block.rowsBetween(Window.unboundedPreceding, -1))}
+    ends = {"n": F.count(value), "total": F.sum(value)}
+    if deviation:
+        spread = lambda n, mean, variance: F.struct(
+            n.alias("n"), F.coalesce(mean, F.lit(0.0)).alias("mean"), F.coalesce(variance * n, F.lit(0.0)).alias("m2"))
+        running |= {"_spread": spread(F.count(value).over(in_block), F.avg(value).over(in_block), F.var_pop(value).over(in_block)),
+                    "_low": F.min(value).over(in_block), "_high": F.max(value).over(in_block)}
+        ends |= {"spread": spread(F.count(value), F.avg(value), F.var_pop(value)), "low": F.min(value), "high": F.max(value)}
+    latest = F.floor(F.col("_block") * block_ms / slide_ms).cast("bigint") * slide_ms
+    summed = blocks.groupBy(key, "_block").agg(*(total.alias(name) for name, total in ends.items())).withColumn(
+        "window_ms", F.explode(F.sequence(latest - first, latest, F.lit(slide_ms).cast("bigint"))))
+    earlier = Window.partitionBy(key, "window_ms").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = [F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("n"), F.sum("total").over(earlier).alias("total")]
+    if deviation:
+        before += [F.collect_list("spread").over(earlier).alias("spreads"), F.min("low").over(earlier).alias("low"),
+                   F.max("high").over(earlier).alias("high")]
+    carried = summed.select(key, "_block", F.struct("window_ms", *before).alias("_before")).groupBy(key, "_block").agg(
+        F.collect_list("_before").alias("_windows"))
+    found = _carried_into(blocks.withColumns(running), carried, [key, "_block"]).withColumn(
+        "_w", F.explode("_windows")).drop("_windows", "_block")
+    n, total = F.col("_w.n") + F.col("_n"), F.coalesce("_w.total", F.lit(0)) + F.col("_total")
+    counted = F.col(value).isNotNull().cast("int")
+    # The sum before the row is not the sum minus the row, which would lose digits.
+    rest = F.coalesce("_w.total", F.lit(0)) + F.coalesce("_previous", F.lit(0))
+    out = {"window_ms": F.col("_w.window_ms"), "values": n, "mean": F.try_divide(total, n),
+           "previous_mean": F.try_divide(rest, n - counted)}
+    if deviation:
+        none = F.struct(F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("mean"), F.lit(0.0).alias("m2"))
+        m2 = _merged(F.aggregate("_w.spreads", none, _merged), F.col("_spread")).m2
+        varied = F.least("_w.low", "_low") < F.greatest("_w.high", "_high")
+        out["deviation"] = F.when(varied, F.sqrt(m2 / (n - 1))).otherwise(0.0)
+    return found.withColumns(out).drop("_w", *running)

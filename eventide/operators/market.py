@@ -5,9 +5,8 @@ finite positive price and an ``event_time`` column. Every operator is a plain
 DataFrame plan, so the same code runs on a table or, where Spark allows it,
 on a stream.
 
-Per-tick alerts compare a tick with the running state of its window. They are
-``Window`` frames partitioned by (key, window start): a hot symbol spreads over
-its many windows instead of landing in one task.
+Per-tick alerts compare a tick with the running state of its window. That is summed up
+in short blocks of time, so a busy symbol is spread over its blocks.
 """
 
 from __future__ import annotations
@@ -15,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EVENT_ORDER, guarded_ratio, order_key
-
+from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, guarded_ratio, order_key
+from eventide.functions.sequence import running_windows
 
+#: Ticks of one symbol that are sorted together, in time.
+BLOCK_MS = 10_000
 
 def order_cols() -> list[Column]:
     return [F.col(c) for c in EVENT_ORDER]
@@ -83,54 +84,46 @@ def volume_stats(ticks: DataFrame, size: str = "1 minute") -> DataFrame:
     )
 
 
-def _windowed(df: DataFrame, key: str, cols: list[str], size: str, slide: str | None):
-    """Assign each row to its windows and return it with the window's running frame."""
-    win = F.window("event_time", size, slide) if slide else F.window("event_time", size)
-    rows = df.select(key, "event_time", *EVENT_ORDER, *cols, win.alias("window"))
-    rows = rows.select("*", *_window_cols()).drop("window")
-    frame = (Window.partitionBy(key, "window_start").orderBy(*order_cols())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return rows, frame
+def _window_bounds(size_ms: int) -> dict[str, Column]:
+    return {"window_start": F.timestamp_millis("window_ms"), "window_end": F.timestamp_millis(F.col("window_ms") + size_ms)}
 
 
-def moving_average_alerts(ticks: DataFrame, threshold: float = 0.05, size: str = "5 minutes",
-                          slide: str = "1 minute", alert_on_first: bool = False) -> DataFrame:
+def moving_average_alerts(ticks: DataFrame, threshold: float = 0.05, size_ms: int = 5 * MINUTE_MS,
+                          slide_ms: int = MINUTE_MS, alert_on_first: bool = False, block_ms: int = BLOCK_MS) -> DataFrame:
     """Ticks that move their symbol's running mean price by more than ``threshold``.
 
     In each window, the k-th tick in event order compares the mean of the first
     k prices with the mean of the first k-1. A window's first tick has no
     previous mean; with ``alert_on_first`` it is reported with a change of 0.
     """
-    rows, frame = _windowed(ticks, "symbol", ["price"], size, slide)
-    ordered = Window.partitionBy("symbol", "window_start").orderBy(*order_cols())
-    rows = rows.withColumn("current_average", F.avg("price").over(frame))
-    rows = rows.withColumn("previous_average", F.lag("current_average").over(ordered))
-    change = F.col("current_average") - F.col("previous_average")
-    alert = F.abs(change) / F.col("previous_average") > F.lit(threshold)
+    rows = running_windows(ticks.select("symbol", "event_time", *EVENT_ORDER, "price"), "symbol", "price", EVENT_ORDER,
+                           size_ms, slide_ms, block_ms)
+    change = F.col("mean") - F.col("previous_mean")
+    alert = F.abs(change) / F.col("previous_mean") > F.lit(threshold)
     if alert_on_first:
-        alert = F.coalesce(alert, F.col("previous_average").isNull())
-    return rows.filter(alert).select(
+        alert = F.coalesce(alert, F.col("previous_mean").isNull())
+    return rows.filter(alert).withColumns(_window_bounds(size_ms)).select(
         "symbol", "window_start", "window_end", "topic_partition", "record_offset", "event_time",
-        "current_average", "previous_average",
-        F.coalesce(guarded_ratio(change, F.col("previous_average")) * 100, F.lit(0.0))
+        F.col("mean").alias("current_average"), F.col("previous_mean").alias("previous_average"),
+        F.coalesce(guarded_ratio(change, F.col("previous_mean")) * 100, F.lit(0.0))
         .alias("change_percent"),
         F.lit("MOVING_AVERAGE_CHANGE").alias("alert_type"),
     )
 
 
-def volume_surges(ticks: DataFrame, multiplier: float = 3.0, size: str = "1 minute") -> DataFrame:
+def volume_surges(ticks: DataFrame, multiplier: float = 3.0, size_ms: int = MINUTE_MS, block_ms: int = BLOCK_MS) -> DataFrame:
     """Ticks whose volume exceeds ``multiplier`` times the running mean volume of their minute.
 
     The mean includes the tick itself, so at least four ticks are needed for a
     threefold surge.
     """
-    rows, frame = _windowed(ticks, "symbol", ["volume"], size, None)
-    rows = rows.withColumn("average_volume", F.avg("volume").over(frame))
-    return rows.filter(F.col("volume") > F.lit(multiplier) * F.col("average_volume")).select(
+    rows = running_windows(ticks.select("symbol", "event_time", *EVENT_ORDER, "volume"), "symbol", "volume", EVENT_ORDER,
+                           size_ms, size_ms, block_ms)
+    return rows.filter(F.col("volume") > F.lit(multiplier) * F.col("mean")).withColumns(_window_bounds(size_ms)).select(
         "symbol", "window_start", "window_end", "topic_partition", "record_offset", "event_time",
         F.col("volume").alias("current_volume"),
-        "average_volume",
-        guarded_ratio(F.col("volume").cast("double"), F.col("average_volume")).alias("surge_multiplier"),
+        F.col("mean").alias("average_volume"),
+        guarded_ratio(F.col("volume").cast("double"), F.col("mean")).alias("surge_multiplier"),
         F.lit("VOLUME_SURGE").alias("alert_type"),
     )
 

@@ -58,8 +58,9 @@ def spread_columns() -> dict[str, Column]:
 
 
 def wide_spread_condition() -> Column:
-    # Also asked of ticks whose price has not been validated yet.
-    return F.try_divide(F.col("ask") - F.col("bid"), F.col("price")) * 100 > WIDE_SPREAD_PCT
+    # Also asked of ticks whose price has not been validated yet. Spark puts NaN above every number.
+    percent = F.try_divide(F.col("ask") - F.col("bid"), F.col("price")) * 100
+    return (percent > WIDE_SPREAD_PCT) & ~F.isnan(percent)
 
 
 def extreme_weather_condition() -> Column:
@@ -86,8 +87,7 @@ def high_volume_trades(valid_ticks: DataFrame) -> DataFrame:
 
 
 def wide_spreads(valid_ticks: DataFrame) -> DataFrame:
-    return (valid_ticks.withColumns(spread_columns())
-            .filter(F.col("spread_pct") > WIDE_SPREAD_PCT)
+    return (valid_ticks.filter(wide_spread_condition()).withColumns(spread_columns())
             .select("topic_partition", "record_offset", "symbol", "price", "bid", "ask",
                     "spread", "spread_pct"))
 

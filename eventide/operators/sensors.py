@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, guarded_ratio, is_finite, order_key
-from eventide.functions.sequence import previous_row, with_chunk
+from eventide.functions.sequence import previous_row, running_windows, with_chunk
 from eventide.operators.rules import lag_ms
 
 LOW_BATTERY_MAINTENANCE = 20
@@ -35,27 +35,17 @@ def statistics(readings: DataFrame, size: str = "10 minutes", slide: str = "1 mi
     )
 
 
-def anomalies(readings: DataFrame, threshold: float = 2.5, size: str = "10 minutes",
-              slide: str = "1 minute") -> DataFrame:
+def anomalies(readings: DataFrame, threshold: float = 2.5, size_ms: int = 10 * MINUTE_MS,
+              slide_ms: int = MINUTE_MS, block_ms: int = MINUTE_MS) -> DataFrame:
     """Readings whose z-score against the running mean and sample deviation of their
     window (this reading included) exceeds ``threshold``."""
-    rows = with_sensor_key(readings).select(
-        "sensor_key", "value", "event_time", *EVENT_ORDER,
-        F.window("event_time", size, slide).alias("window"))
-    rows = rows.select("*", F.col("window.start").alias("window_start"),
-                       F.col("window.end").alias("window_end")).drop("window")
-    frame = (Window.partitionBy("sensor_key", "window_start")
-             .orderBy(*[F.col(c) for c in EVENT_ORDER])
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    rows = rows.withColumns({
-        "mean": F.avg("value").over(frame),
-        "standard_deviation": F.coalesce(F.stddev_samp("value").over(frame), F.lit(0.0)),
-    })
-    z = guarded_ratio(F.col("value") - F.col("mean"), F.col("standard_deviation"))
-    rows = rows.withColumn("z_score", z)
+    rows = running_windows(with_sensor_key(readings).select("sensor_key", "value", "event_time", *EVENT_ORDER),
+                           "sensor_key", "value", EVENT_ORDER, size_ms, slide_ms, block_ms, deviation=True)
+    rows = rows.withColumn("z_score", guarded_ratio(F.col("value") - F.col("mean"), F.col("deviation")))
     return rows.filter(F.abs("z_score") > threshold).select(
-        "sensor_key", "window_start", "window_end", "topic_partition", "record_offset", "event_time",
-        F.col("value").alias("current_value"), "mean", "standard_deviation", "z_score",
+        "sensor_key", F.timestamp_millis("window_ms").alias("window_start"),
+        F.timestamp_millis(F.col("window_ms") + size_ms).alias("window_end"), "topic_partition", "record_offset", "event_time",
+        F.col("value").alias("current_value"), "mean", F.col("deviation").alias("standard_deviation"), "z_score",
         F.lit("SENSOR_ANOMALY").alias("alert_type"))
 
 

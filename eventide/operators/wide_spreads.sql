@@ -6,4 +6,4 @@ WITH t AS (
 )
 SELECT topic_partition, record_offset, symbol, price, bid, ask, ask - bid AS spread,
        (ask - bid) / price * 100 AS spread_pct
-FROM v WHERE (ask - bid) / price * 100 > 1.0
+FROM v WHERE (ask - bid) / price * 100 > 1.0 AND NOT isnan(ask - bid)

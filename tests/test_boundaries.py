@@ -176,3 +176,9 @@ def test_maintenance_with_wall_clock(spark):
     assert sensors.maintenance(distinct_records(s)).count() == 0
     row = sensors.maintenance(distinct_records(s), now=F.current_timestamp()).collect()[0]
     assert row.maintenance_type == "OFFLINE"
+
+
+def test_a_quote_that_is_no_number_is_no_wide_spread(spark):
+    frame = valid_ticks(ticks(spark, [{"bid": 1.0, "ask": float("nan")}, {"bid": float("nan"), "ask": 2.0}, {"bid": 90.0, "ask": 110.0}]))
+    assert [r.record_offset for r in rules.wide_spreads(frame).collect()] == [2]
+    assert [r.record_offset for r in frame.filter(rules.wide_spread_condition()).collect()] == [2]

@@ -1,11 +1,13 @@
 """The running and chunked operators against plain Python folds of their definitions,
 on random inputs (random times, so rows cross window and chunk boundaries)."""
 
+import statistics
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from builders import BASE_MS, events, ticks
+from builders import BASE_MS, events, readings, ticks
 
-from eventide.operators import market, users
+from eventide.operators import market, sensors, users
 from eventide.sources.feeds import distinct_records, valid_ticks, with_event_time
 
 SETTINGS = settings(max_examples=12, deadline=None,
@@ -44,8 +46,8 @@ def test_volatility_matches_fold(spark, rows):
 
 
 @SETTINGS
-@given(rows=tick_rows)
-def test_moving_average_alerts_match_fold(spark, rows):
+@given(rows=tick_rows, block_ms=st.sampled_from([500, 60_000]))
+def test_moving_average_alerts_match_fold(spark, rows, block_ms):
     expected = set()
     state = {}
     for ts, off, sym, price, _ in _ordered(rows):
@@ -58,13 +60,13 @@ def test_moving_average_alerts_match_fold(spark, rows):
                     expected.add((sym, start, off))
             state[(sym, start)] = (n + 1, total + price)
     got = {(r.symbol, int(r.window_start.timestamp() * 1000), r.record_offset)
-           for r in market.moving_average_alerts(_frame(spark, rows)).collect()}
+           for r in market.moving_average_alerts(_frame(spark, rows), block_ms=block_ms).collect()}
     assert got == expected
 
 
 @SETTINGS
-@given(rows=tick_rows)
-def test_volume_surges_match_fold(spark, rows):
+@given(rows=tick_rows, block_ms=st.sampled_from([500, 60_000]))
+def test_volume_surges_match_fold(spark, rows, block_ms):
     expected = set()
     state = {}
     for ts, off, sym, _, volume in _ordered(rows):
@@ -74,10 +76,29 @@ def test_volume_surges_match_fold(spark, rows):
         state[key] = (n, total)
         if volume > 3 * (total / n):
             expected.add(off)
-    got = {r.record_offset for r in market.volume_surges(_frame(spark, rows)).collect()}
+    got = {r.record_offset for r in market.volume_surges(_frame(spark, rows), block_ms=block_ms).collect()}
     assert got == expected
 
 
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 900_000), st.one_of(st.just(0.1), st.floats(-50.0, 50.0))), min_size=1, max_size=50),
+       block_ms=st.sampled_from([5000, 60_000]))
+def test_anomalies_match_fold(spark, rows, block_ms):
+    """Also where readings stay the same, so that their deviation is 0 in any order of summing up."""
+    state, expected, close = {}, set(), set()
+    for ts, off, value in sorted((BASE_MS + t, i, round(v, 3)) for i, (t, v) in enumerate(rows)):
+        for start in range(ts // 60_000 * 60_000 - 9 * 60_000, ts // 60_000 * 60_000 + 1, 60_000):
+            values = state.setdefault(start, [])
+            values.append(value)
+            if len(set(values)) > 1:
+                z = abs(value - statistics.mean(values)) / statistics.stdev(values)
+                close |= {(start, off)} if abs(z - 2.5) < 1e-9 else set()
+                expected |= {(start, off)} if z > 2.5 else set()
+    found = sensors.anomalies(with_event_time(readings(spark, [
+        {"timestamp": BASE_MS + t, "value": round(v, 3), "offset": i} for i, (t, v) in enumerate(rows)])), block_ms=block_ms)
+    assert {(int(r.window_start.timestamp() * 1000), r.record_offset) for r in found.collect()} - close == expected - close
+
+
 @SETTINGS
 @given(times=st.lists(st.integers(0, 4 * 3_600_000), min_size=1, max_size=40),
        ids=st.lists(st.sampled_from(["s1", "s2"]), min_size=40, max_size=40))
