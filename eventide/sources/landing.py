@@ -65,28 +65,27 @@ def landed_layout(feed_df: DataFrame, feed: str) -> DataFrame:
     return _prepared(feed_df, feed).select(*LANDED_COLUMNS[feed])
 
 
-def merge_new_records(batch: DataFrame, target: str) -> None:
-    """Append the rows of ``batch`` whose record name is not yet in ``target``.
+def without_known(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows of ``batch`` whose record name is not in ``known``.
 
-    Offsets grow within a topic partition, so only target rows at or above the
+    Offsets grow within a topic partition, so only known rows at or above the
     batch's smallest offset per partition can collide; that range filter
-    reaches the Parquet scan, so a merge reads a sliver of a large table. The
+    reaches the Parquet scan, so a large table is read in a sliver. The
     bounds are one row per topic partition.
     """
-    batch = batch.dropDuplicates(RECORD_NAME)
-    spark = batch.sparkSession
-    bounds = batch.groupBy("topic", "topic_partition").agg(
-        F.min("record_offset").alias("low")).collect()
-    if not bounds:
-        return
-    existing = spark.read.schema(batch.schema).parquet(target)
-    overlap = None
+    bounds = batch.groupBy("topic", "topic_partition").agg(F.min("record_offset").alias("low")).collect()
+    near = F.lit(False)
     for b in bounds:
-        cond = ((F.col("topic") == b["topic"]) & (F.col("topic_partition") == b["topic_partition"])
-                & (F.col("record_offset") >= b["low"]))
-        overlap = cond if overlap is None else overlap | cond
-    seen = existing.filter(overlap).select(*RECORD_NAME)
-    batch.join(seen, RECORD_NAME, "left_anti").write.mode("append").parquet(target)
+        near |= ((F.col("topic") == b["topic"]) & (F.col("topic_partition") == b["topic_partition"])
+                 & (F.col("record_offset") >= b["low"]))
+    return batch.join(known.filter(near).select(*RECORD_NAME), RECORD_NAME, "left_anti")
+
+
+def merge_new_records(batch: DataFrame, target: str) -> None:
+    """Append the rows of ``batch`` whose record name is not yet in ``target``."""
+    batch = batch.dropDuplicates(RECORD_NAME)
+    known = batch.sparkSession.read.schema(batch.schema).parquet(target)
+    without_known(batch, known).write.mode("append").parquet(target)
 
 
 def ensure_table(spark: SparkSession, df: DataFrame, path: str) -> None:

@@ -32,7 +32,7 @@ def _consume_batch(feed: str, root: str):
         records = batch.dropDuplicates(RECORD_NAME)
         # Names processed by earlier batches only, so a replayed batch sees what it saw.
         seen = spark.read.parquet(names_path).filter(F.col("batch_id") < batch_id)
-        new = records.join(seen.select(*RECORD_NAME), RECORD_NAME, "left_anti").persist()
+        new = landing.without_known(records, seen).persist()
         checks = rules.consumer_rule_checks({feed: new})
         checks.write.mode("overwrite").parquet(os.path.join(rules_path, f"feed={feed}",
                                                             f"batch_id={batch_id}"))

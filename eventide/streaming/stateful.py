@@ -59,13 +59,6 @@ RUNNING_OUTPUT = T.StructType([
 OUTPUT_NAMES = [f.name for f in RUNNING_OUTPUT.fields]
 
 
-def _watermark(state: GroupState) -> int:
-    try:
-        return int(state.getCurrentWatermarkMs())
-    except Exception:
-        return 0
-
-
 def _running_processor(size_ms: int, step_ms: int, bucket_ms: int, keep):
     """A processor for one (key, bucket): the windows of the key whose start lies in
     the bucket. It folds waiting rows into each window's running statistics in
@@ -86,7 +79,7 @@ def _running_processor(size_ms: int, step_ms: int, bucket_ms: int, keep):
             for pdf in pdfs:
                 waiting.extend(zip(pdf["timestamp"].tolist(), pdf["topic_partition"].tolist(),
                                    pdf["record_offset"].tolist(), pdf["value"].tolist()))
-        wm = _watermark(state)
+        wm = max(int(state.getCurrentWatermarkMs()), 0)
         waiting.sort()
         split = 0
         while split < len(waiting) and waiting[split][0] < wm:
@@ -254,7 +247,7 @@ def _volatility_processor(threshold: float, lookback: int):
             new = [p[cols] for p in pdfs]
             if new:
                 waiting = pd.concat([waiting] + new, ignore_index=True)
-        wm = _watermark(state)
+        wm = max(int(state.getCurrentWatermarkMs()), 0)
         mask = waiting["timestamp"].astype("int64") < wm
         ready = waiting[mask].sort_values(["timestamp", "topic_partition", "record_offset"])
         waiting = waiting[~mask]
