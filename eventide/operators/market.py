@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, guarded_ratio, order_key
+from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, floor_div, guarded_ratio, order_key
 from eventide.functions.sequence import running_windows
 
 #: Ticks of one symbol that are sorted together, in time.
@@ -213,3 +213,26 @@ def movers(ticks: DataFrame, size: str = "1 minute", top: int = 3, flat: float =
         .when(F.col("mean_return") < -flat, "BEARISH")
         .otherwise("NEUTRAL").alias("market_trend"),
     )
+
+
+def price_bars(ticks: DataFrame, bar_ms: int = MINUTE_MS) -> DataFrame:
+    """Open, high, low, close and volume per symbol and bar, from its first tick's bar to its last's.
+
+    A bar without ticks has no volume and repeats the close before it. It is filled in from
+    the table of bars, whose size does not depend on the number of ticks.
+    """
+    turnover = F.sum(F.col("price") * F.col("volume"))
+    bars = ticks.groupBy("symbol", (floor_div(F.col("timestamp"), bar_ms) * bar_ms).alias("bar")).agg(
+        F.min_by("price", order_key()).alias("open_price"), F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"), F.max_by("price", order_key()).alias("close_price"),
+        F.try_divide(turnover, F.sum("volume")).alias("average_price"), F.sum("volume").alias("volume"), F.count("*").alias("ticks"))
+    following = F.lead("bar").over(Window.partitionBy("symbol").orderBy("bar"))
+    filled = bars.withColumn("last", F.coalesce(following - bar_ms, "bar")).withColumn(
+        "start", F.explode(F.sequence("bar", "last", F.lit(bar_ms).cast("bigint"))))
+    traded = F.col("start") == F.col("bar")
+    price = lambda name: F.when(traded, F.col(name)).otherwise(F.col("close_price")).alias(name)
+    return filled.select(
+        "symbol", F.timestamp_millis("start").alias("window_start"), F.timestamp_millis(F.col("start") + bar_ms).alias("window_end"),
+        price("open_price"), price("high_price"), price("low_price"), "close_price",
+        F.when(traded, F.col("average_price")).alias("average_price"),
+        F.when(traded, F.col("volume")).otherwise(0).alias("volume"), F.when(traded, F.col("ticks")).otherwise(0).alias("ticks"))

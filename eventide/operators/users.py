@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, order_key
+from eventide.functions.columns import DAY_MS, EVENT_ORDER, MINUTE_MS, floor_div, order_key
 from eventide.functions.sequence import previous_row, running_total_before, with_chunk
 from eventide.operators.rules import CONVERSION_TYPES
 
@@ -179,3 +179,21 @@ def active_users(events: DataFrame, size: str = "1 hour", rsd: float = 0.01) ->
         F.approx_count_distinct("user_id", rsd).alias("active_users"),
     ).select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
              F.col("event_count").cast("bigint"), F.col("active_users").cast("bigint"))
+
+
+def retention(events: DataFrame) -> DataFrame:
+    """For each day's new users, how many are active on that day and on each later one, zeros included.
+
+    A user is summed up to the set of their active days, and those to one count per pair of
+    days, so neither busy users nor busy days gather in one task.
+    """
+    day = F.timestamp_millis(floor_div(F.col("timestamp"), DAY_MS) * DAY_MS)
+    users = events.groupBy("user_id").agg(F.collect_set(day).alias("days"))
+    counts = users.select(F.array_min("days").alias("cohort_day"), F.explode("days").alias("active_day")).groupBy(
+        "cohort_day", "active_day").agg(F.count("*").alias("active_users"))
+    latest = counts.agg(F.max("active_day")).scalar()
+    cohorts = counts.filter("cohort_day = active_day").select("cohort_day", F.col("active_users").alias("new_users"), latest.alias("latest"))
+    days = cohorts.withColumn("active_day", F.explode(F.sequence("cohort_day", "latest", F.expr("INTERVAL 1 DAY"))))
+    active = F.coalesce("active_users", F.lit(0))
+    return days.join(counts, ["cohort_day", "active_day"], "left").select(
+        "cohort_day", "active_day", "new_users", active.alias("active_users"), (active / F.col("new_users")).alias("retention"))

@@ -77,6 +77,11 @@ def volatility_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.volatility_alerts(valid_tick_rows(spark, tables_dir))
 
 
+def price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low and close price and volume per symbol and minute, without gaps."""
+    return market.price_bars(valid_tick_rows(spark, tables_dir))
+
+
 def market_movers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute top gainers, losers and trend by return."""
     return market.movers(valid_tick_rows(spark, tables_dir))
@@ -166,6 +171,11 @@ def conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.funnels(distinct_events(spark, tables_dir, F.col("event_type").isin(rules.CONVERSION_TYPES))).drop("purchase_time")
 
 
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each day's new users are active on that day and on every later one."""
+    return users.retention(read_table(spark, tables_dir, "user_events"))
+
+
 def session_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long each client pauses inside its session ids."""
     return users.gap_profile(distinct_events(spark, tables_dir))
