@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.functions.columns import EVENT_ORDER, MINUTE_MS, guarded_ratio, is_finite, order_key
+from eventide.functions.columns import DAY_MS, EVENT_ORDER, MINUTE_MS, guarded_ratio, is_finite, order_key
 from eventide.functions.sequence import previous_row, running_windows, with_chunk
 from eventide.operators.rules import lag_ms
 
@@ -91,6 +91,48 @@ def health_report(readings: DataFrame, low_battery: int = LOW_BATTERY_MAINTENANC
     )
 
 
+def battery_forecast(readings: DataFrame, low_battery: int = LOW_BATTERY_MAINTENANCE, renewed_above: int = 10,
+                     draining_from: float = -0.01, chunk_ms: int = MINUTE_MS) -> DataFrame:
+    """Days until each sensor's battery falls to ``low_battery``, by the least-squares line of its levels.
+
+    A level more than ``renewed_above`` over the one before shows a new battery, and only
+    readings from the last such one on count. A line that falls by less than
+    ``draining_from`` points a day gives no forecast.
+
+    Readings are summed up per (sensor, time chunk) to count, means and moments, which are
+    then merged, so a busy sensor is spread over its chunks.
+    """
+    rows = with_chunk(readings.filter(F.col("battery_level").between(0, 100)).select(
+        "sensor_id", "battery_level", *EVENT_ORDER), "timestamp", chunk_ms)
+    rows = previous_row(rows, ["sensor_id"], EVENT_ORDER, ["battery_level"]).withColumn(
+        "renewed", F.coalesce(F.col("battery_level") - F.col("previous.battery_level") > renewed_above, F.lit(False)))
+    later = lambda *keys: Window.partitionBy("sensor_id", *keys).rowsBetween(1, Window.unboundedFollowing)
+    is_last = lambda window: ~F.coalesce(F.bool_or("renewed").over(window), F.lit(False))
+    day = (F.col("timestamp") - F.col("chunk") * chunk_ms) / DAY_MS
+    chunks = rows.withColumn("counts", is_last(later("chunk").orderBy(*EVENT_ORDER))).filter("counts").groupBy(
+        "sensor_id", "chunk").agg(
+        F.count("*").alias("n"), F.bool_or("renewed").alias("renewed"), F.min("timestamp").alias("first_ms"),
+        F.max("timestamp").alias("last_ms"), F.max_by("battery_level", order_key()).alias("last_level"),
+        F.avg(day).alias("day"), F.avg("battery_level").alias("level"),
+        F.var_pop(day).alias("day_variance"), F.covar_pop(day, "battery_level").alias("covariance"))
+    chunks = chunks.withColumn("counts", is_last(later().orderBy("chunk"))).filter("counts")
+    # Days are taken from the sensor's first chunk on, which keeps the digits of short spans.
+    whole = Window.partitionBy("sensor_id")
+    chunks = chunks.withColumn("day", F.col("day") + (F.col("chunk") - F.min("chunk").over(whole)) * chunk_ms / DAY_MS)
+    apart = {c: F.col(c) - F.sum(F.col(c) * F.col("n")).over(whole) / F.sum("n").over(whole) for c in ("day", "level")}
+    merged = chunks.withColumns(apart).groupBy("sensor_id").agg(
+        F.sum("n").alias("readings"), F.max_by("last_level", "chunk").alias("last_level"),
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"),
+        F.sum(F.col("n") * (F.col("covariance") + F.col("day") * F.col("level"))).alias("together"),
+        F.sum(F.col("n") * (F.col("day_variance") + F.col("day") * F.col("day"))).alias("spread"))
+    slope = F.when(F.col("last_ms") > F.col("first_ms"), F.try_divide("together", "spread"))
+    left = F.when(F.col("last_level") < low_battery, 0.0).when(
+        F.col("level_per_day") <= draining_from, (F.col("last_level") - low_battery) / -F.col("level_per_day"))
+    return merged.withColumn("level_per_day", slope).select(
+        "sensor_id", "readings", "last_level", F.timestamp_millis("last_ms").alias("last_seen"), "level_per_day",
+        left.alias("days_left"))
+
+
 def silences(records: DataFrame, source_col: str, limit_ms: int = MINUTE_MS,
              chunk_ms: int = MINUTE_MS) -> DataFrame:
     """Periods longer than ``limit_ms`` in which a source sent nothing, per topic.

@@ -78,6 +78,53 @@ def sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS, chunk_ms: int = MI
     )
 
 
+def numbered_events(events: DataFrame, carry: list[str], gap_ms: int = SESSION_GAP_MS, chunk_ms: int = MINUTE_MS) -> DataFrame:
+    """Events with ``session_no``, the number of their session within the session id.
+
+    Sessions are those of ``sessions``. Starts are counted per time chunk and the counts of
+    earlier chunks added, so no task holds a whole session id.
+    """
+    keys = ["session_id"]
+    rows = with_chunk(events.select(*keys, *EVENT_ORDER, *carry), "timestamp", chunk_ms)
+    rows = previous_row(rows, keys, EVENT_ORDER, ["timestamp"])
+    starts = F.coalesce(F.col("timestamp") - F.col("previous.timestamp") > gap_ms, F.lit(True))
+    here = F.sum("starts").over(Window.partitionBy(*keys, "chunk").orderBy(*EVENT_ORDER))
+    rows = rows.withColumn("starts", starts.cast("int")).withColumn("here", here)
+    return running_total_before(rows, keys, "starts").select(
+        *keys, (F.col("here") + F.col("before_chunk")).alias("session_no"), *EVENT_ORDER, *carry)
+
+
+def search_term(page: str = "page") -> Column:
+    """What a search page was asked for: its parameter ``q``, decoded, in lower case and with single spaces.
+
+    Null without the parameter or a word in it. A term with invalid escapes keeps them as they are.
+    """
+    given = F.regexp_extract(page, "[?&]q=([^&#]*)", 1)
+    decoded = F.coalesce(F.try_url_decode(given), F.replace(given, F.lit("+"), F.lit(" ")))
+    return F.nullif(F.trim(F.regexp_replace(F.lower(decoded), r"(?U)\s+", " ")), F.lit(""))
+
+
+def term_conversions(events: DataFrame, chunk_ms: int = MINUTE_MS) -> DataFrame:
+    """Per search term: searches, users, sessions, and the sessions with a purchase after its first search.
+
+    A purchase follows the search if the session's last one does, so a session is summed up
+    to one row before it meets its terms.
+    """
+    is_search = F.col("event_type") == "SEARCH"
+    searches = events.filter(is_search).select(search_term().alias("term"), "user_id").filter("term IS NOT NULL").groupBy(
+        "term").agg(F.count("*").alias("searches"), F.countDistinct("user_id").alias("users"))
+    numbered = numbered_events(
+        events.withColumn("term", F.when(is_search, search_term())), ["event_type", "term"], chunk_ms=chunk_ms)
+    asked = numbered.filter("term IS NOT NULL").groupBy("term", "session_id", "session_no").agg(F.min(order_key()).alias("asked"))
+    bought = numbered.filter("event_type = 'PURCHASE'").groupBy(
+        F.col("session_id").alias("buying_id"), F.col("session_no").alias("buying_no")).agg(F.max(order_key()).alias("bought"))
+    same = F.col("session_id").eqNullSafe(F.col("buying_id")) & (F.col("session_no") == F.col("buying_no"))
+    sessions_of_term = asked.join(bought, same, "left").groupBy("term").agg(
+        F.count("*").alias("sessions"), F.count_if(F.col("bought") > F.col("asked")).alias("converted_sessions"))
+    return searches.join(sessions_of_term, "term").withColumn(
+        "conversion_rate", F.col("converted_sessions") / F.col("sessions"))
+
+
 def gap_profile(events: DataFrame, session_gap_ms: int = SESSION_GAP_MS, chunk_ms: int = MINUTE_MS,
                 block_ms: int = MINUTE_MS) -> DataFrame:
     """Exact percentiles of the pauses between the events of a session id, per user who ended them.

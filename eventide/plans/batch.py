@@ -181,6 +181,11 @@ def session_gap_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.gap_profile(distinct_events(spark, tables_dir))
 
 
+def search_term_conversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which search terms lead to a purchase in the same session."""
+    return users.term_conversions(distinct_events(spark, tables_dir))
+
+
 def approx_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events and estimated distinct users per hour."""
     return users.active_users(distinct_events(spark, tables_dir))
@@ -208,6 +213,11 @@ def sensor_health_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sensors.health_report(distinct_readings(spark, tables_dir))
 
 
+def battery_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days that each sensor's battery has left before it calls for maintenance."""
+    return sensors.battery_forecast(distinct_readings(spark, tables_dir))
+
+
 def silent_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods in which a sensor or weather station sent nothing for over a minute."""
     return sensors.silences(distinct_readings(spark, tables_dir), "sensor_id").unionByName(

@@ -121,3 +121,58 @@ def test_sessions_match_fold(spark, times, ids):
     got = {(r.session_id, int(r.session_start.timestamp() * 1000),
             int(r.session_end.timestamp() * 1000), r.total_events) for r in got.collect()}
     assert got == expected
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 400_000), st.one_of(st.none(), st.integers(-5, 110))), min_size=1, max_size=40))
+def test_battery_forecast_matches_fold(spark, rows):
+    """One sensor with all readings, in chunks of a few readings each."""
+    counted = []
+    for ts, _, level in sorted((BASE_MS + t, i, level) for i, (t, level) in enumerate(rows) if level is not None and 0 <= level <= 100):
+        counted = [] if counted and level - counted[-1][1] > 10 else counted
+        counted.append((ts, level))
+    found = sensors.battery_forecast(distinct_records(with_event_time(readings(spark, [
+        {"timestamp": BASE_MS + t, "battery_level": level, "offset": i} for i, (t, level) in enumerate(rows)]))), chunk_ms=30_000).collect()
+    assert len(found) == bool(counted)
+    if counted:
+        days, levels = [(ts - counted[0][0]) / 86_400_000 for ts, _ in counted], [level for _, level in counted]
+        slope = statistics.linear_regression(days, levels).slope if len(set(days)) > 1 else None
+        row, last = found[0], levels[-1]
+        assert (row.readings, row.last_level, int(row.last_seen.timestamp() * 1000)) == (len(counted), last, counted[-1][0])
+        assert (row.level_per_day is None) == (slope is None)
+        assert slope is None or abs(row.level_per_day - slope) <= 1e-6 * max(1, abs(slope))
+        if last < 20:
+            assert row.days_left == 0
+        elif slope is None or slope > -0.001:
+            assert row.days_left is None
+        elif slope < -0.1:
+            assert abs(row.days_left - (last - 20) / -slope) < 1e-6
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.integers(0, 3 * 3_600_000), st.sampled_from(["s1", None]), st.sampled_from(["u1", "u2"]),
+                               st.sampled_from(["PURCHASE", "PAGE_VIEW", "/s?q=A%20b", "/s?x=1&q=a++B#q=c", "/s?q=%zz+", "/s?q=+", "/s"])),
+                     min_size=1, max_size=40))
+def test_term_conversions_match_fold(spark, rows):
+    terms = {"/s?q=A%20b": "a b", "/s?x=1&q=a++B#q=c": "a b", "/s?q=%zz+": "%zz"}
+    expected, session = {}, {}
+    for t, i in sorted((t, i) for i, (t, *_) in enumerate(rows)):
+        _, sid, user, what = rows[i]
+        number, latest = session.get(sid, (0, None))
+        number += latest is None or t - latest > 1_800_000
+        session[sid] = (number, t)
+        if what in terms:
+            entry = expected.setdefault(terms[what], [0, set(), {}])
+            entry[0] += 1
+            entry[1].add(user)
+            entry[2].setdefault((sid, number), False)
+        elif what == "PURCHASE":
+            for entry in expected.values():
+                if (sid, number) in entry[2]:
+                    entry[2][sid, number] = True
+    found = users.term_conversions(with_event_time(distinct_records(events(spark, [
+        {"timestamp": BASE_MS + t, "session_id": sid, "user_id": user, "offset": i,
+         "event_type": "SEARCH" if what.startswith("/") else what, "page": what} for i, (t, sid, user, what) in enumerate(rows)]))),
+        chunk_ms=600_000)
+    assert {r.term: (r.searches, r.users, r.sessions, r.converted_sessions) for r in found.collect()} == {
+        term: (n, len(who), len(held), sum(held.values())) for term, (n, who, held) in expected.items()}
