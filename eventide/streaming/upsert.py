@@ -32,8 +32,12 @@ def upsert_stream(df: DataFrame, table: str, checkpoint: str, keys: list[str],
     return StreamRun(writer.start(), table, checkpoint)
 
 
-def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
-    """The latest row of each key."""
-    rows = spark.read.parquet(table)
+def latest_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest row of each key, from rows that batches added."""
     values = [c for c in rows.columns if c != BATCH]
     return rows.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("latest")).select("latest.*")
+
+
+def read_upserted(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """The latest row of each key in ``table``."""
+    return latest_rows(spark.read.parquet(table), keys)
