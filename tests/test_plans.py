@@ -7,6 +7,7 @@ import re
 import pytest
 
 from eventide.plans import batch
+from eventide.streaming import jobs
 
 BATCH = [n for n in dir(batch) if not n.startswith("_") and callable(getattr(batch, n))
          and n not in {"read_table", "valid_ticks", "with_event_time", "distinct_records", "feed_tables",
@@ -46,3 +47,10 @@ def test_rules_filter_before_the_shuffle(spark, tables_small, name, condition):
     """The rule's own condition stands in a filter between a scan and the first exchange above it."""
     below = [part.split("FileScan")[0] for part in _plan(getattr(batch, name)(spark, tables_small)).split("Exchange ")]
     assert any(condition in line for part in below[1:] for line in part.splitlines() if "Filter " in line)
+
+
+def test_streaming_interest_join_meets_in_time_buckets(spark, tables_small):
+    """A tick is compared with the searches around its time, not with all of its symbol."""
+    pairs = jobs.stock_interest_stream(batch.valid_tick_rows(spark, tables_small), batch.distinct_events(spark, tables_small))
+    joins = [line for line in _plan(pairs).splitlines() if "Join [" in line]
+    assert joins and all("_bucket" in line for line in joins)
