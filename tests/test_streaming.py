@@ -94,3 +94,19 @@ def test_sessions_batch_matches_stream_keys(spark):
             for i, t in enumerate([0, 10, 45, 46, 120])]
     got = users.sessions(with_event_time(distinct_records(events(spark, rows))))
     assert sorted(r.total_events for r in got.collect()) == [1, 2, 2]
+
+
+def test_interest_join_drops_buffered_rows_that_the_watermark_passed(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    # Made-up searches and ticks of one symbol; the last row of each feed moves the watermark past the others.
+    times = [{"timestamp": BASE_MS + i * MIN, "offset": i} for i in range(40)] + [{"timestamp": END_MS, "offset": 99}]
+    searches = [{**row, "event_type": "SEARCH", "page": "/search?q=AAPL"} for row in times]
+    _write_files([ticks(spark, times)], folder, "stock_ticks")
+    _write_files([events(spark, searches)], folder, "user_events")
+    feeds = [jobs.watermarked(read_table_stream(spark, folder, name)) for name in ("stock_ticks", "user_events")]
+    run = jobs.run_to_end(jobs.stock_interest_stream(*feeds), str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    # Each tick meets the searches up to two minutes before and after it.
+    assert spark.read.parquet(run.output).where("tick_offset < 99").count() == 40 * 5 - 6
+    kept = [op.numRowsTotal for op in run.query.lastProgress.stateOperators]
+    assert max(op.numRowsTotal for progress in run.query.recentProgress for op in progress.stateOperators) > 40
+    assert kept and max(kept) <= 4
