@@ -9,9 +9,10 @@ in (timestamp, partition, offset) order. Event-time timeouts wake a key when
 the watermark passes its oldest waiting row or a window end, and state of
 closed windows is dropped.
 
-Running windows are grouped by (key, window-start bucket): one state holds
-the windows starting in an hour (few Python calls), a row is sent only to the
-one or two buckets its windows start in, and a busy key still spreads over
+Running windows are grouped by (slot, window-start bucket), where a slot is a
+share of the keys: a call into Python costs as much as hundreds of rows, and with
+a state for each key there would be a call for every few rows. A row is sent only
+to the one or two buckets its windows start in, and a busy key still spreads over
 many buckets. Volatility keeps each symbol's last prices with no time bound.
 """
 
@@ -28,7 +29,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from eventide.functions.columns import EVENT_ORDER
 
-ROW_FIELDS = ["timestamp", "topic_partition", "record_offset", "value"]
+ROW_FIELDS = ["timestamp", "topic_partition", "record_offset", "value", "key"]
+
+#: Groups that share out the keys of a time bucket. More of them spread a large stream over more tasks.
+SLOTS = 128
 
 RUNNING_STATE = T.StructType([
     # Waiting rows, as parallel arrays.
@@ -36,7 +40,9 @@ RUNNING_STATE = T.StructType([
     T.StructField("wait_part", T.ArrayType(T.IntegerType())),
     T.StructField("wait_off", T.ArrayType(T.LongType())),
     T.StructField("wait_value", T.ArrayType(T.DoubleType())),
-    # Running statistics of each open window: count, sum, mean and M2 for the deviation.
+    T.StructField("wait_key", T.ArrayType(T.StringType())),
+    # Running statistics of each key's open windows: count, sum, mean and M2 for the deviation.
+    T.StructField("win_key", T.ArrayType(T.StringType())),
     T.StructField("win_start", T.ArrayType(T.LongType())),
     T.StructField("win_count", T.ArrayType(T.LongType())),
     T.StructField("win_sum", T.ArrayType(T.DoubleType())),
@@ -60,39 +66,38 @@ OUTPUT_NAMES = [f.name for f in RUNNING_OUTPUT.fields]
 
 
 def _running_processor(size_ms: int, step_ms: int, bucket_ms: int, keep):
-    """A processor for one (key, bucket): the windows of the key whose start lies in
-    the bucket. It folds waiting rows into each window's running statistics in
+    """A processor for one (slot, bucket): the windows of the slot's keys whose start lies
+    in the bucket. It folds waiting rows into each window's running statistics in
     event order and emits (row, window) pairs for which ``keep(value,
     previous_mean, mean, deviation)`` holds."""
     per_row = size_ms // step_ms
 
     def process(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        name, bucket = key[0], int(key[1])
+        bucket = int(key[1])
         low, high = bucket * bucket_ms, (bucket + 1) * bucket_ms
         if state.exists:
-            w_ts, w_part, w_off, w_val, s_start, s_count, s_sum, s_mean, s_m2 = state.get
-            waiting = list(zip(w_ts, w_part, w_off, w_val))
-            stats = {s: [c, t, m, q] for s, c, t, m, q in zip(s_start, s_count, s_sum, s_mean, s_m2)}
+            w_ts, w_part, w_off, w_val, w_key, s_key, s_start, s_count, s_sum, s_mean, s_m2 = state.get
+            waiting = list(zip(w_ts, w_part, w_off, w_val, w_key))
+            stats = dict(zip(zip(s_key, s_start), zip(s_count, s_sum, s_mean, s_m2)))
         else:
             waiting, stats = [], {}
         if not state.hasTimedOut:
             for pdf in pdfs:
-                waiting.extend(zip(pdf["timestamp"].tolist(), pdf["topic_partition"].tolist(),
-                                   pdf["record_offset"].tolist(), pdf["value"].tolist()))
+                waiting.extend(zip(*(pdf[field].tolist() for field in ROW_FIELDS)))
         wm = max(int(state.getCurrentWatermarkMs()), 0)
-        waiting.sort()
+        waiting.sort(key=lambda row: row[:4])
         split = 0
         while split < len(waiting) and waiting[split][0] < wm:
             split += 1
         ready, waiting = waiting[:split], waiting[split:]
         out = {n: [] for n in OUTPUT_NAMES}
-        for ts, part, off, x in ready:
+        for ts, part, off, x, name in ready:
             last = ts - ts % step_ms
             for k in range(per_row):
                 w = last - k * step_ms
                 if w < low or w >= high:
                     continue
-                n, total, mean, m2 = stats.get(w, (0, 0.0, 0.0, 0.0))
+                n, total, mean, m2 = stats.get((name, w), (0, 0.0, 0.0, 0.0))
                 previous = total / n if n else None
                 n += 1
                 total += x
@@ -100,7 +105,7 @@ def _running_processor(size_ms: int, step_ms: int, bucket_ms: int, keep):
                 delta_n = delta / n
                 mean += delta_n
                 m2 += delta * (delta - delta_n)
-                stats[w] = (n, total, mean, m2)
+                stats[name, w] = (n, total, mean, m2)
                 current = total / n
                 deviation = math.sqrt(m2 / (n - 1)) if n > 1 else 0.0
                 if keep(x, previous, current, deviation):
@@ -114,16 +119,15 @@ def _running_processor(size_ms: int, step_ms: int, bucket_ms: int, keep):
                     out["mean"].append(current)
                     out["deviation"].append(deviation)
         # Windows the watermark has passed are complete: drop their state.
-        stats = {w: v for w, v in stats.items() if w + size_ms > wm}
+        stats = {window: v for window, v in stats.items() if window[1] + size_ms > wm}
         if not waiting and not stats:
             state.remove()
         else:
-            cols = list(zip(*waiting)) if waiting else [(), (), (), ()]
-            state.update((list(cols[0]), list(cols[1]), list(cols[2]), list(cols[3]),
-                          list(stats), [v[0] for v in stats.values()], [v[1] for v in stats.values()],
-                          [v[2] for v in stats.values()], [v[3] for v in stats.values()]))
+            state.update((*([row[i] for row in waiting] for i in range(len(ROW_FIELDS))),
+                          *([window[i] for window in stats] for i in range(2)),
+                          *([v[i] for v in stats.values()] for i in range(4))))
             wake = [waiting[0][0]] if waiting else []
-            wake += [w + size_ms for w in stats]
+            wake += [w + size_ms for _, w in stats]
             state.setTimeoutTimestamp(max(min(wake), wm, 1))
         yield pd.DataFrame(out, columns=OUTPUT_NAMES)
 
@@ -131,11 +135,11 @@ def _running_processor(size_ms: int, step_ms: int, bucket_ms: int, keep):
 
 
 def running_window_rows(rows: DataFrame, key: str, value: str, size_ms: int, step_ms: int,
-                        bucket_ms: int, keep) -> DataFrame:
+                        bucket_ms: int, keep, slots: int = SLOTS) -> DataFrame:
     """Evaluate each row against the running statistics of its windows, on a stream.
 
     Windows are ``size_ms`` long and start every ``step_ms`` (epoch-aligned).
-    State is grouped by (key, bucket of window start); a row goes to the one
+    State is grouped by (slot of the key, bucket of window start); a row goes to the one
     or two buckets its windows start in, so rows are not copied per window.
     ``rows`` is watermarked on ``event_time``.
     """
@@ -144,8 +148,9 @@ def running_window_rows(rows: DataFrame, key: str, value: str, size_ms: int, ste
                          F.floor(F.col("timestamp") / F.lit(bucket_ms)).cast("bigint"))
     spread = rows.select(
         F.col(key).alias("key"), "event_time", "timestamp", "topic_partition", "record_offset",
-        F.col(value).cast("double").alias("value"), F.explode(buckets).alias("bucket"))
-    out = spread.groupBy("key", "bucket").applyInPandasWithState(
+        F.col(value).cast("double").alias("value"), F.explode(buckets).alias("bucket"),
+        F.pmod(F.hash(key), F.lit(slots)).alias("slot"))
+    out = spread.groupBy("slot", "bucket").applyInPandasWithState(
         _running_processor(size_ms, step_ms, bucket_ms, keep), RUNNING_OUTPUT, RUNNING_STATE,
         "append", GroupStateTimeout.EventTimeTimeout)
     return out.withColumns({

@@ -9,7 +9,7 @@ from builders import BASE_MS, events, ticks
 from eventide.operators import market, users
 from eventide.sources.feeds import distinct_records, read_table_stream, valid_ticks, with_event_time
 from eventide.sources.landing import ensure_table
-from eventide.streaming import jobs, upsert
+from eventide.streaming import jobs, stateful, upsert
 
 MIN = 60_000
 END_MS = BASE_MS + 7 * 86_400_000
@@ -110,3 +110,20 @@ def test_interest_join_drops_buffered_rows_that_the_watermark_passed(spark, tmp_
     kept = [op.numRowsTotal for op in run.query.lastProgress.stateOperators]
     assert max(op.numRowsTotal for progress in run.query.recentProgress for op in progress.stateOperators) > 40
     assert kept and max(kept) <= 4
+
+
+def test_keys_share_the_state_of_running_windows(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    # Made-up prices of many symbols, some of which jump.
+    rows = [{"symbol": f"S{i % 400}", "price": 100.0 + 40 * (i % 7 == 0), "timestamp": BASE_MS + i * 50, "offset": i}
+            for i in range(1200)]
+    _write_files([ticks(spark, rows), ticks(spark, [{"timestamp": END_MS, "offset": 9999}])], folder, "stock_ticks")
+    source = read_table_stream(spark, folder, "stock_ticks", max_files_per_trigger=1)
+    run = jobs.run_to_end(jobs.moving_average_alerts_stream(jobs.watermarked(source.filter("price > 0"))),
+                          str(tmp_path / "out"), str(tmp_path / "ckpt"))
+    found = lambda df: sorted((r.symbol, r.window_start, r.record_offset, round(r.change_percent, 9)) for r in df.collect())
+    expected = found(market.moving_average_alerts(valid_ticks(ticks(spark, rows))))
+    assert expected and found(spark.read.parquet(run.output)) == expected
+    # BASE_MS starts a bucket, and the windows of its first minutes reach into the one before.
+    states = max(op.numRowsTotal for progress in run.query.recentProgress for op in progress.stateOperators)
+    assert 0 < states <= 2 * stateful.SLOTS
