@@ -54,3 +54,10 @@ def test_streaming_interest_join_meets_in_time_buckets(spark, tables_small):
     pairs = jobs.stock_interest_stream(batch.valid_tick_rows(spark, tables_small), batch.distinct_events(spark, tables_small))
     joins = [line for line in _plan(pairs).splitlines() if "Join [" in line]
     assert joins and all("_bucket" in line for line in joins)
+
+
+def test_streaming_weather_join_meets_in_time_buckets(spark, tables_small):
+    """A reading is compared with the weather around its time, not with all of its station."""
+    pairs = jobs.sensor_weather_stream(batch.distinct_readings(spark, tables_small), batch.distinct_weather(spark, tables_small),
+                                       batch.read_table(spark, tables_small, "site_stations"))
+    assert any("Join [" in line and "_bucket" in line and "station_id" in line for line in _plan(pairs).splitlines())
