@@ -107,21 +107,22 @@ def search_term(page: str = "page") -> Column:
 def term_conversions(events: DataFrame, chunk_ms: int = MINUTE_MS) -> DataFrame:
     """Per search term: searches, users, sessions, and the sessions with a purchase after its first search.
 
-    A purchase follows the search if the session's last one does, so a session is summed up
-    to one row before it meets its terms.
+    A purchase follows the search if the session's last one does. Events are numbered once,
+    and summed up to a row per session, term and user before sessions are looked at as a whole.
     """
-    is_search = F.col("event_type") == "SEARCH"
-    searches = events.filter(is_search).select(search_term().alias("term"), "user_id").filter("term IS NOT NULL").groupBy(
-        "term").agg(F.count("*").alias("searches"), F.countDistinct("user_id").alias("users"))
-    numbered = numbered_events(
-        events.withColumn("term", F.when(is_search, search_term())), ["event_type", "term"], chunk_ms=chunk_ms)
-    asked = numbered.filter("term IS NOT NULL").groupBy("term", "session_id", "session_no").agg(F.min(order_key()).alias("asked"))
-    bought = numbered.filter("event_type = 'PURCHASE'").groupBy(
-        F.col("session_id").alias("buying_id"), F.col("session_no").alias("buying_no")).agg(F.max(order_key()).alias("bought"))
-    same = F.col("session_id").eqNullSafe(F.col("buying_id")) & (F.col("session_no") == F.col("buying_no"))
-    sessions_of_term = asked.join(bought, same, "left").groupBy("term").agg(
-        F.count("*").alias("sessions"), F.count_if(F.col("bought") > F.col("asked")).alias("converted_sessions"))
-    return searches.join(sessions_of_term, "term").withColumn(
+    is_search, is_purchase = F.col("event_type") == "SEARCH", F.col("event_type") == "PURCHASE"
+    steps = numbered_events(events.select("session_id", "user_id", *EVENT_ORDER, F.when(is_search, search_term()).alias("term"),
+                                          is_purchase.alias("purchase")), ["user_id", "term", "purchase"], chunk_ms=chunk_ms)
+    # What is bought has no term, and gives one row per session and user.
+    asked = steps.filter("term IS NOT NULL OR purchase").groupBy("session_id", "session_no", "term", "user_id").agg(
+        F.count("*").alias("searches"), F.min(order_key()).alias("asked"),
+        F.max(F.when(F.col("purchase"), order_key())).alias("bought"))
+    bought = F.max("bought").over(Window.partitionBy("session_id", "session_no"))
+    session = F.struct("session_id", "session_no")
+    return asked.withColumn("bought", bought).filter("term IS NOT NULL").groupBy("term").agg(
+        F.sum("searches").alias("searches"), F.countDistinct("user_id").alias("users"),
+        F.countDistinct(session).alias("sessions"),
+        F.countDistinct(F.when(F.col("bought") > F.col("asked"), session)).alias("converted_sessions")).withColumn(
         "conversion_rate", F.col("converted_sessions") / F.col("sessions"))
 
 

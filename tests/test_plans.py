@@ -61,3 +61,9 @@ def test_streaming_weather_join_meets_in_time_buckets(spark, tables_small):
     pairs = jobs.sensor_weather_stream(batch.distinct_readings(spark, tables_small), batch.distinct_weather(spark, tables_small),
                                        batch.read_table(spark, tables_small, "site_stations"))
     assert any("Join [" in line and "_bucket" in line and "station_id" in line for line in _plan(pairs).splitlines())
+
+
+def test_search_term_conversions_number_events_once(spark, tables_small):
+    """Terms, users and purchases come from one numbering of the events, which is what is shuffled most."""
+    plan = _plan(batch.search_term_conversions(spark, tables_small))
+    assert plan.count("FileScan") <= 4
