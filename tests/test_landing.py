@@ -49,3 +49,12 @@ def test_landed_columns_for_every_feed(spark, tables_odd):
         df = spark.read.parquet(landing.land_feed(spark, tables_odd, feed)[0])
         assert df.columns == cols
         assert df.count() == df.dropDuplicates(["topic", "topic_partition", "record_offset"]).count()
+
+
+def test_nothing_is_compared_with_an_empty_table(spark, tmp_path):
+    ticks, path = spark.createDataFrame([_tick(0, 10.0)], schemas.STOCK_TICKS), str(tmp_path / "table")
+    landing.ensure_table(spark, ticks, path)
+    known = spark.read.schema(ticks.schema).parquet(path)
+    assert "Join" not in landing.without_known(ticks, known)._jdf.queryExecution().toString()
+    ticks.write.mode("append").parquet(path)
+    assert landing.without_known(ticks, spark.read.schema(ticks.schema).parquet(path)).isEmpty()
