@@ -127,3 +127,10 @@ def test_keys_share_the_state_of_running_windows(spark, tmp_path):
     # BASE_MS starts a bucket, and the windows of its first minutes reach into the one before.
     states = max(op.numRowsTotal for progress in run.query.recentProgress for op in progress.stateOperators)
     assert 0 < states <= 2 * stateful.SLOTS
+
+
+def test_late_row_counts_are_written_by_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "finish", lambda job, query: [(job, n, 0, "dedupe", 1, 0) for n in range(8)])
+    jobs.finish_all(spark, {"ticks": jobs.StreamRun(None, "", "")}, str(tmp_path / "late"))
+    assert len(list((tmp_path / "late").glob("part-*"))) == 1
+    assert spark.read.parquet(str(tmp_path / "late")).count() == 8
